@@ -16,7 +16,6 @@ CURATED_PREFIX = "curated/earthquakes"
 # Raw documents of the feed land under this prefix.
 RAW_PREFIX = "raw/source=quakefeed"
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _col(c: ColumnOrName) -> Column:
@@ -28,12 +27,16 @@ def epoch_ms_to_timestamp(ms: ColumnOrName) -> Column:
     return F.timestamp_millis(_col(ms))
 
 
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
 def _utc_wall_clock_of_ms(ms: ColumnOrName) -> Column:
-    return F.timestamp_add("MILLISECOND", _col(ms), _EPOCH_NTZ)
+    return F.timestamp_add("MILLISECOND", _col(ms), _epoch_ntz())
 
 
 def _utc_wall_clock_of_timestamp(ts: ColumnOrName) -> Column:
-    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), _EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), _epoch_ntz())
 
 
 def utc_day_of_ms(ms: ColumnOrName) -> Column:
