@@ -56,3 +56,30 @@ def visible_days(df: DataFrame, as_of: str, lookback_days: int) -> DataFrame:
     cutoff = F.date_sub(F.lit(as_of).cast("date"), lookback_days).cast("string")
     low = F.greatest(cutoff, F.lit(FIRST_VISIBLE_DAY))
     return df.where((F.col("dt") >= low) & (F.col("dt") <= F.lit(as_of)))
+
+
+def write_days(rows: DataFrame, root: str) -> None:
+    """Replace the event days present in ``rows`` under ``root``; other days keep their files.
+
+    Dynamic partition overwrite is set on the writer itself, because the session default
+    (static) would replace the whole table. The rebalance hint lets adaptive execution split a
+    large day into several files instead of writing it from one task.
+    """
+    (
+        conform(rows)
+        .hint("rebalance", "dt")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("dt")
+        .parquet(root)
+    )
+
+
+def stage_table(rows: DataFrame, root: str) -> None:
+    """Write a snapshot of the curated table as a fresh day-partitioned table under ``root``."""
+    conform(rows).hint("rebalance", "dt").write.mode("errorifexists").partitionBy("dt").parquet(root)
+
+
+def read_days(spark: SparkSession, root: str, days: list[str]) -> DataFrame:
+    """Stored rows of the given event days only; the ``isin`` on the partition column prunes the scan."""
+    return read_curated(spark, root).where(F.col("dt").isin(days))
