@@ -6,7 +6,9 @@ of the days they touch. Only the touched days are rewritten; the days a merge em
 files. Each run appends one ``curate_run`` record.
 
 Only small values reach the driver: counts and the list of touched days, which is bounded by the
-calendar. Rows move between executors at the two key shuffles and the day rebalance of the write.
+calendar. The parse figures and the written rows and days are observed while the rows flow
+through the winners pass and the write, so a run costs two jobs plus its record. Rows move
+between executors at the two key shuffles and the day rebalance of the write.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from seismolake.operators.flatten import feature_count, flatten_documents, parse_documents, require_keys
@@ -56,6 +58,13 @@ class Lake:
     def dead_letters(self) -> str:
         return f"{self.root}/dead_letters"
 
+    @property
+    def trigger_log(self) -> str:
+        return f"{self.root}/trigger_log"
+
+    def checkpoint(self, name: str) -> str:
+        return f"{self.root}/checkpoints/{name}"
+
 
 @dataclass
 class RunSummary:
@@ -85,54 +94,59 @@ def curate_run(
     lake: Lake,
     run_id: str,
     arrival: list[str] | None = None,
+    key: str | None = None,
 ) -> RunSummary:
     """Curate one batch of documents into the lake's table and log the run.
 
     ``docs`` holds path and payload plus the columns named by ``arrival`` (landing order by
-    default), which order the documents of the batch. Running the same batch again leaves the
+    default), which order the documents of the batch; ``key`` names the document of a
+    one-document run in its record. Running the same batch again leaves the
     same rows: the merge keeps one row per event of the touched days and the run's records
     replace those of an earlier attempt with the same ``run_id``.
     """
-    parsed = parse_documents(with_arrival(docs, arrival)).cache()
+    parsed = parse_documents(with_arrival(docs, arrival))
+    stats = Observation(f"parse-{run_id}")
+    observed = parsed.observe(
+        stats,
+        F.count_if(~F.col("valid")).alias("bad"),
+        F.coalesce(F.sum(F.when(F.col("valid"), feature_count())), F.lit(0)).alias("features"),
+    )
+    summary = RunSummary(run_id)
+    winners = batch_winners(require_keys(incoming_rows(observed))).cache()
     try:
-        stats = parsed.agg(
-            F.count_if(~F.col("valid")).alias("bad"),
-            F.coalesce(F.sum(F.when(F.col("valid"), feature_count())), F.lit(0)).alias("features"),
-        ).first()
-        summary = RunSummary(run_id, raw_features=int(stats["features"]))
-        if stats["bad"]:
+        per_day = winners.groupBy("dt").count().collect()
+        found = stats.get
+        summary.raw_features = int(found["features"])
+        if found["bad"]:
             append_quarantine(parsed.where(~F.col("valid")), lake.quarantine, run_id)
-        if summary.raw_features:
-            _merge_winners(spark, batch_winners(require_keys(incoming_rows(parsed))), lake, summary)
+        if per_day:
+            _merge_winners(spark, winners, per_day, lake, summary)
     finally:
-        parsed.unpersist()
+        winners.unpersist()
     append_run_record(
         curate_record(
-            spark, run_id, summary.raw_features, summary.deduped, summary.rows_written, summary.partitions
+            spark,
+            run_id,
+            summary.raw_features,
+            summary.deduped,
+            summary.rows_written,
+            summary.partitions,
+            key,
         ),
         lake.run_log,
     )
     return summary
 
 
-def _merge_winners(spark: SparkSession, winners: DataFrame, lake: Lake, summary: RunSummary) -> None:
-    winners = winners.cache()
-    try:
-        per_day = winners.groupBy("dt").count().collect()
-        summary.deduped = sum(r["count"] for r in per_day)
-        touched = sorted(r["dt"] for r in per_day)
-        if not touched:
-            return
-        merged = merge(read_days(spark, lake.table, touched), winners).cache()
-        try:
-            kept = merged.groupBy("dt").count().collect()
-            summary.rows_written = sum(r["count"] for r in kept)
-            summary.partitions = sorted(r["dt"] for r in kept)
-            write_days(merged, lake.table)
-        finally:
-            merged.unpersist()
-    finally:
-        winners.unpersist()
+def _merge_winners(
+    spark: SparkSession, winners: DataFrame, per_day: list, lake: Lake, summary: RunSummary
+) -> None:
+    summary.deduped = sum(r["count"] for r in per_day)
+    touched = sorted(r["dt"] for r in per_day)
+    written = Observation(f"merge-{summary.run_id}")
+    write_days(merge(read_days(spark, lake.table, touched), winners), lake.table, written)
+    summary.rows_written = int(written.get["rows"])
+    summary.partitions = list(written.get["days"])
 
 
 def new_lake(spark: SparkSession, stored: DataFrame | None, label: str) -> Lake:

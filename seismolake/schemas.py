@@ -122,3 +122,51 @@ QUARANTINE_SCHEMA = T.StructType(
         T.StructField("run_id", T.StringType()),
     ]
 )
+
+# An object-created notification as delivered: one object under ``detail`` or a list of records.
+_OBJECT = T.StructType(
+    [
+        T.StructField("bucket", T.StructType([T.StructField("name", T.StringType())])),
+        T.StructField("object", T.StructType([T.StructField("key", T.StringType())])),
+    ]
+)
+NOTIFICATION_SCHEMA = T.StructType(
+    [
+        T.StructField("notification_id", T.StringType()),
+        T.StructField("delivered_time", T.TimestampType()),
+        T.StructField("source", T.StringType()),
+        T.StructField("detail_type", T.StringType()),
+        T.StructField("detail", _OBJECT),
+        T.StructField("records", T.ArrayType(T.StructType([T.StructField("s3", _OBJECT)]))),
+    ]
+)
+
+# The outcome of one notification-triggered run; the figures are NULL for a failed run.
+TRIGGER_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("run_id", T.StringType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("notification_id", T.StringType()),
+        T.StructField("delivered_time", T.TimestampType()),
+        T.StructField("routed", T.LongType()),
+        T.StructField("documents", T.LongType()),
+        T.StructField("outcome", T.StringType()),
+        T.StructField("raw_features", T.LongType()),
+        T.StructField("deduped", T.LongType()),
+        T.StructField("rows_written", T.LongType()),
+        T.StructField("partitions", T.ArrayType(T.StringType())),
+    ]
+)
+
+# A failed notification run kept for a later redrive: the notification as JSON and the keys
+# that named no document.
+DEAD_LETTER_SCHEMA = T.StructType(
+    [
+        T.StructField("run_id", T.StringType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("notification_id", T.StringType()),
+        T.StructField("delivered_time", T.TimestampType()),
+        T.StructField("notification", T.StringType()),
+        T.StructField("missing_keys", T.ArrayType(T.StringType())),
+    ]
+)

@@ -10,6 +10,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from seismolake.schemas import QUARANTINE_SCHEMA, RUN_LOG_SCHEMA
 
@@ -37,10 +38,14 @@ def curate_record(
     deduped: int,
     rows_written: int,
     partitions: list[str],
+    key: str | None = None,
 ) -> DataFrame:
-    """One ``curate_run`` record as a one-row frame in the run-log schema."""
+    """One ``curate_run`` record as a one-row frame in the run-log schema.
+
+    ``key`` names the one document a run curated, when it curated exactly one.
+    """
     now = _dt.datetime.now(_dt.timezone.utc)
-    row = (now, "curate_run", run_id, None, None, None, None, raw_features, deduped, rows_written, partitions)
+    row = (now, "curate_run", run_id, None, None, None, key, raw_features, deduped, rows_written, partitions)
     return spark.createDataFrame([row], RUN_LOG_SCHEMA)
 
 
@@ -54,6 +59,21 @@ def read_run_log(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(RUN_LOG_SCHEMA).parquet(root)
 
 
+def write_run_table(rows: DataFrame, root: str) -> None:
+    """Write the rows of one run into a run-partitioned table, replacing that run's earlier rows."""
+    _write_run_partition(rows, root)
+
+
+def read_run_table(spark: SparkSession, root: str, schema) -> DataFrame:
+    """A run-partitioned table; a table never written is empty."""
+    try:
+        return spark.read.schema(schema).parquet(root)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return spark.createDataFrame([], schema)
+        raise
+
+
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """The quarantined documents written under ``root``."""
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(root)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -58,16 +58,24 @@ def visible_days(df: DataFrame, as_of: str, lookback_days: int) -> DataFrame:
     return df.where((F.col("dt") >= low) & (F.col("dt") <= F.lit(as_of)))
 
 
-def write_days(rows: DataFrame, root: str) -> None:
+def write_days(rows: DataFrame, root: str, observation: Observation | None = None) -> None:
     """Replace the event days present in ``rows`` under ``root``; other days keep their files.
 
     Dynamic partition overwrite is set on the writer itself, because the session default
     (static) would replace the whole table. The rebalance hint lets adaptive execution split a
-    large day into several files instead of writing it from one task.
+    large day into several files instead of writing it from one task. With ``observation``,
+    the write also reports the rows written (``rows``) and the days written (``days``), so no
+    separate job has to count them.
     """
+    out = conform(rows)
+    if observation is not None:
+        out = out.observe(
+            observation,
+            F.count(F.lit(1)).alias("rows"),
+            F.sort_array(F.collect_set("dt")).alias("days"),
+        )
     (
-        conform(rows)
-        .hint("rebalance", "dt")
+        out.hint("rebalance", "dt")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("dt")
