@@ -6,9 +6,8 @@ of the days they touch. Only the touched days are rewritten; the days a merge em
 files. Each run appends one ``curate_run`` record.
 
 Only small values reach the driver: counts and the list of touched days, which is bounded by the
-calendar. The parse figures and the written rows and days are observed while the rows flow
-through the winners pass and the write, so a run costs two jobs plus its record. Rows move
-between executors at the two key shuffles and the day rebalance of the write.
+calendar. The written rows and days are observed while the rows flow through the write. Rows
+move between executors at the two key shuffles and the day rebalance of the write.
 """
 
 from __future__ import annotations
@@ -20,11 +19,19 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from seismolake.operators.flatten import feature_count, flatten_documents, parse_documents, require_keys
+from seismolake.operators.replay import STEP, replay, step_column
 from seismolake.operators.upsert import batch_winners, merge, merge_losers, with_arrival
 from seismolake.plans.analytics import daily_by_region, headline, most_recent
 from seismolake.schemas import CURATED_COLUMNS
 from seismolake.session import configure, new_job_dir
-from seismolake.sources.run_records import append_quarantine, append_run_record, curate_record
+from seismolake.schemas import QUARANTINE_SCHEMA, RUN_LOG_SCHEMA
+from seismolake.sources.run_records import (
+    append_quarantine,
+    append_run_record,
+    curate_record,
+    read_run_table,
+    write_run_table,
+)
 from seismolake.sources.tables import (
     conform,
     read_curated,
@@ -104,25 +111,23 @@ def curate_run(
     same rows: the merge keeps one row per event of the touched days and the run's records
     replace those of an earlier attempt with the same ``run_id``.
     """
-    parsed = parse_documents(with_arrival(docs, arrival))
-    stats = Observation(f"parse-{run_id}")
-    observed = parsed.observe(
-        stats,
-        F.count_if(~F.col("valid")).alias("bad"),
-        F.coalesce(F.sum(F.when(F.col("valid"), feature_count())), F.lit(0)).alias("features"),
-    )
+    parsed = parse_documents(with_arrival(docs, arrival)).persist()
     summary = RunSummary(run_id)
-    winners = batch_winners(require_keys(incoming_rows(observed))).cache()
+    winners = batch_winners(require_keys(incoming_rows(parsed))).persist()
     try:
-        per_day = winners.groupBy("dt").count().collect()
-        found = stats.get
+        found = parsed.agg(
+            F.count_if(~F.col("valid")).alias("bad"),
+            F.coalesce(F.sum(F.when(F.col("valid"), feature_count())), F.lit(0)).alias("features"),
+        ).first()
         summary.raw_features = int(found["features"])
         if found["bad"]:
             append_quarantine(parsed.where(~F.col("valid")), lake.quarantine, run_id)
+        per_day = winners.groupBy("dt").count().collect()
         if per_day:
             _merge_winners(spark, winners, per_day, lake, summary)
     finally:
         winners.unpersist()
+        parsed.unpersist()
     append_run_record(
         curate_record(
             spark,
@@ -149,6 +154,71 @@ def _merge_winners(
     summary.partitions = list(written.get["days"])
 
 
+def curate_runs(
+    spark: SparkSession,
+    docs: DataFrame,
+    lake: Lake,
+    stage: str,
+    order: list[str],
+    arrival: list[str] | None = None,
+    key: str | None = None,
+) -> DataFrame:
+    """Curate a sequence of runs into the lake's table, as if each ran after the previous one.
+
+    ``docs`` holds path and payload, ``run_id``, the columns named by ``order`` (equal within a
+    run; runs apply in their ascending order) and those named by ``arrival`` (the order of the
+    documents within a run, landing order by default). ``key`` names a column whose value goes
+    into a run's record as the key it curated.
+
+    The rows of the days the runs touch, the run records and the quarantined documents are first
+    written below ``stage``, then published: the days are replaced in the table and the records
+    and documents land in their run partitions. When ``stage`` already holds a finished attempt,
+    the computation is skipped and only the publication repeats, so retrying the same sequence
+    leaves the same table and one set of records. Returns the run records.
+    """
+    rows_at, bad_at, records_at = f"{stage}/rows", f"{stage}/quarantine", f"{stage}/records"
+    records = read_run_table(spark, records_at, RUN_LOG_SCHEMA)
+    if records.isEmpty():
+        _stage_runs(spark, docs, lake, rows_at, bad_at, records_at, order, arrival, key)
+        records = read_run_table(spark, records_at, RUN_LOG_SCHEMA)
+    write_days(read_curated(spark, rows_at), lake.table)
+    write_run_table(read_run_table(spark, bad_at, QUARANTINE_SCHEMA), lake.quarantine)
+    write_run_table(records, lake.run_log)
+    return records
+
+
+def _stage_runs(spark, docs, lake, rows_at, bad_at, records_at, order, arrival, key) -> None:
+    staged = with_arrival(docs, arrival).withColumn(STEP, step_column(order))
+    parsed = parse_documents(staged).persist()
+    try:
+        parsed.where(~F.col("valid")).select("path", "payload", "reason", "run_id").write.mode(
+            "overwrite"
+        ).parquet(bad_at)
+        runs = parsed.groupBy(STEP, "run_id").agg(
+            F.coalesce(F.sum(F.when(F.col("valid"), feature_count())), F.lit(0)).alias("raw_features"),
+            (F.first(key) if key is not None else F.lit(None).cast("string")).alias("key"),
+        )
+        incoming = require_keys(flatten_documents(parsed, keep=["path", "_arrival", STEP]))
+        days = sorted(r["dt"] for r in incoming.select("dt").distinct().collect())
+        result = replay(read_days(spark, lake.table, days), incoming)
+        conform(result.written).write.mode("overwrite").partitionBy("dt").parquet(rows_at)
+        runs.join(result.figures, STEP, "left").select(
+            F.current_timestamp().alias("ts"),
+            F.lit("curate_run").alias("event"),
+            "run_id",
+            F.lit(None).cast("string").alias("error"),
+            F.lit(None).cast("bigint").alias("feature_count"),
+            F.lit(None).cast("string").alias("bucket"),
+            "key",
+            F.col("raw_features").cast("bigint").alias("raw_features"),
+            F.coalesce("deduped", F.lit(0)).cast("bigint").alias("deduped"),
+            F.coalesce("rows_written", F.lit(0)).cast("bigint").alias("rows_written"),
+            F.coalesce("partitions", F.array().cast("array<string>")).alias("partitions"),
+        ).write.mode("overwrite").parquet(records_at)
+    finally:
+        parsed.unpersist()
+
+
 def new_lake(spark: SparkSession, stored: DataFrame | None, label: str) -> Lake:
     """A fresh lake below the shared folder, its table seeded with ``stored`` when given."""
     lake = Lake(new_job_dir(spark, label))
@@ -286,5 +356,11 @@ def daily_curate_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Curate the raw zone one landing day at a time into a copy of the stored table; the table after."""
     docs, stored = _inputs(spark, folder)
     lake = new_lake(spark, stored, "daily-batches")
-    run_days(spark, docs, lake)
+    curate_runs(
+        spark,
+        docs.withColumn("run_id", F.concat(F.lit("day-"), F.col("ingest_dt"))),
+        lake,
+        f"{lake.root}/stage/days",
+        order=["ingest_dt"],
+    )
     return read_curated(spark, lake.table)
