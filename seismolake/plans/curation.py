@@ -162,6 +162,7 @@ def curate_runs(
     order: list[str],
     arrival: list[str] | None = None,
     key: str | None = None,
+    publish: bool = True,
 ) -> DataFrame:
     """Curate a sequence of runs into the lake's table, as if each ran after the previous one.
 
@@ -174,13 +175,16 @@ def curate_runs(
     written below ``stage``, then published: the days are replaced in the table and the records
     and documents land in their run partitions. When ``stage`` already holds a finished attempt,
     the computation is skipped and only the publication repeats, so retrying the same sequence
-    leaves the same table and one set of records. Returns the run records.
+    leaves the same table and one set of records. With ``publish`` off the runs are only
+    staged. Returns the run records.
     """
     rows_at, bad_at, records_at = f"{stage}/rows", f"{stage}/quarantine", f"{stage}/records"
     records = read_run_table(spark, records_at, RUN_LOG_SCHEMA)
     if records.isEmpty():
         _stage_runs(spark, docs, lake, rows_at, bad_at, records_at, order, arrival, key)
         records = read_run_table(spark, records_at, RUN_LOG_SCHEMA)
+    if not publish:
+        return records
     write_days(read_curated(spark, rows_at), lake.table)
     write_run_table(read_run_table(spark, bad_at, QUARANTINE_SCHEMA), lake.quarantine)
     write_run_table(records, lake.run_log)
