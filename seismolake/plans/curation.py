@@ -139,6 +139,7 @@ def curate_run(
             key,
         ),
         lake.run_log,
+        run_id,
     )
     return summary
 
@@ -175,7 +176,8 @@ def curate_runs(
     written below ``stage``, then published: the days are replaced in the table and the records
     and documents land in their run partitions. When ``stage`` already holds a finished attempt,
     the computation is skipped and only the publication repeats, so retrying the same sequence
-    leaves the same table and one set of records. With ``publish`` off the runs are only
+    leaves the same table and one set of records. The records and documents are published as
+    one batch named by the last part of ``stage``. With ``publish`` off the runs are only
     staged. Returns the run records.
     """
     rows_at, bad_at, records_at = f"{stage}/rows", f"{stage}/quarantine", f"{stage}/records"
@@ -185,9 +187,10 @@ def curate_runs(
         records = read_run_table(spark, records_at, RUN_LOG_SCHEMA)
     if not publish:
         return records
+    batch = stage.rstrip("/").rsplit("/", 1)[-1]
     write_days(read_curated(spark, rows_at), lake.table)
-    write_run_table(read_run_table(spark, bad_at, QUARANTINE_SCHEMA), lake.quarantine)
-    write_run_table(records, lake.run_log)
+    write_run_table(read_run_table(spark, bad_at, QUARANTINE_SCHEMA), lake.quarantine, batch)
+    write_run_table(records, lake.run_log, batch)
     return records
 
 

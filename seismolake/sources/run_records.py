@@ -1,7 +1,10 @@
-"""Run records and quarantined documents, kept as ordinary tables.
+"""Run records, quarantined documents and dead letters, kept as ordinary tables.
 
-Both tables are partitioned by ``run_id`` and each run overwrites only its own partition, so a
-run that is retried or replayed (a streaming batch after a restart) leaves one set of records.
+Each table is partitioned by ``batch``, the unit a job retries: the run id of a single run, the
+stage label of a sequence of runs written together. A write overwrites only its own batch, so a
+run or sequence that is retried or replayed (a streaming batch after a restart) leaves one set
+of records. Partitioning by batch rather than by run keeps the file count to one per write task
+however many runs a sequence holds; ``run_id`` stays an ordinary column.
 """
 
 from __future__ import annotations
@@ -15,11 +18,15 @@ from pyspark.sql.utils import AnalysisException
 from seismolake.schemas import QUARANTINE_SCHEMA, RUN_LOG_SCHEMA
 
 
-def _write_run_partition(df: DataFrame, root: str) -> None:
+BATCH = "batch"
+
+
+def _write_run_partition(df: DataFrame, root: str, batch: str) -> None:
     (
-        df.write.mode("overwrite")
+        df.withColumn(BATCH, F.lit(batch))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_id")
+        .partitionBy(BATCH)
         .parquet(root)
     )
 
@@ -27,7 +34,7 @@ def _write_run_partition(df: DataFrame, root: str) -> None:
 def append_quarantine(bad: DataFrame, root: str, run_id: str) -> None:
     """Keep a run's bad documents (path, payload, reason) for inspection."""
     _write_run_partition(
-        bad.select("path", "payload", "reason", F.lit(run_id).alias("run_id")), root
+        bad.select("path", "payload", "reason", F.lit(run_id).alias("run_id")), root, run_id
     )
 
 
@@ -49,25 +56,29 @@ def curate_record(
     return spark.createDataFrame([row], RUN_LOG_SCHEMA)
 
 
-def append_run_record(record: DataFrame, root: str) -> None:
-    """Append a run record, replacing any earlier record of the same run."""
-    _write_run_partition(record, root)
+def append_run_record(record: DataFrame, root: str, run_id: str) -> None:
+    """Append the record of run ``run_id``, replacing any earlier record of the same run."""
+    _write_run_partition(record, root, run_id)
 
 
 def read_run_log(spark: SparkSession, root: str) -> DataFrame:
     """The run records written under ``root``."""
-    return spark.read.schema(RUN_LOG_SCHEMA).parquet(root)
+    return _read(spark, root, RUN_LOG_SCHEMA)
+
+
+def write_run_table(rows: DataFrame, root: str, batch: str) -> None:
+    """Write the rows of one batch of runs, replacing that batch's earlier rows."""
+    _write_run_partition(rows, root, batch)
 
 
-def write_run_table(rows: DataFrame, root: str) -> None:
-    """Write the rows of one run into a run-partitioned table, replacing that run's earlier rows."""
-    _write_run_partition(rows, root)
+def _read(spark: SparkSession, root: str, schema) -> DataFrame:
+    return spark.read.schema(schema).parquet(root).select(*schema.fieldNames())
 
 
 def read_run_table(spark: SparkSession, root: str, schema) -> DataFrame:
-    """A run-partitioned table; a table never written is empty."""
+    """A batch-partitioned run table; a table never written is empty."""
     try:
-        return spark.read.schema(schema).parquet(root)
+        return _read(spark, root, schema)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return spark.createDataFrame([], schema)
@@ -76,4 +87,4 @@ def read_run_table(spark: SparkSession, root: str, schema) -> DataFrame:
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """The quarantined documents written under ``root``."""
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(root)
+    return _read(spark, root, QUARANTINE_SCHEMA)
