@@ -10,14 +10,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seismolake.llm.storage import staged
 from seismolake.llm.text_arrays import Words, mix, parts, split_words, window_hashes
 
 WINDOW = 13
 # A run of equal words from this length on is a symbol of its own.
 LONG_RUN = 3
-# Words in the middle of a window whose symbols don't depend on what stands around the window: one
-# word at each end may belong to a run, and the next symbol, of two words at most, to a pair.
-INTERIOR = WINDOW - 2 * (1 + (LONG_RUN - 1))
+# Words at each end of a window whose symbols may depend on what stands around the window: one word
+# may belong to a run, and the next symbol, of two words at most, to a pair.
+MARGIN = 1 + (LONG_RUN - 1)
+# The words in between, whose symbols are the same wherever the window occurs.
+INTERIOR = WINDOW - 2 * MARGIN
 _NONE = np.uint64(2**64 - 1)
 
 
@@ -52,35 +55,39 @@ def symbols(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return name[~second], begin[~second], end[~second]
 
 
-def chosen_symbols(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of the symbols, enough that any two equal windows of ``WINDOW`` words share one.
+def phrases(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """High-level symbols, so chosen that any two equal windows of ``WINDOW`` words share one.
 
-    That is the symbol of the smallest name in every stretch of ``INTERIOR`` words, and every
-    long run.
+    Gives each one's name, and the first and end place of the windows that it speaks for. In
+    every stretch of ``INTERIOR`` words the symbol of the smallest name is taken up, together
+    with the words around it that a window still holds wherever in the stretch the symbol
+    begins. Each long run stands for itself.
     """
     name, begin, end = symbols(words)
     n, size = len(words.hash), end - begin
-    text = np.searchsorted(words.first, begin, "right")
+    run = (size >= LONG_RUN) & (words.hash[begin] == words.hash[np.maximum(end - 1, 0)])
+    run &= words.hash[begin] == words.hash[np.minimum(begin + 1, n - 1)]
     least = np.full(n, _NONE)
-    run = size >= LONG_RUN
-    # A long run of three or four words can't be told from a pair by its size, so it is marked by its word.
-    run &= words.hash[begin] == words.hash[np.minimum(end - 1, n - 1)]
     for width in range(1, 2 * (LONG_RUN - 1) + 1):
         mine = ~run & (size == width)
         at_word = np.full(n, _NONE)
         at_word[begin[mine]] = name[mine]
-        for shift in range(INTERIOR - width + 1):
+        for shift in range(min(n, INTERIOR - width + 1)):
             np.minimum(least[: n - shift], at_word[shift:], out=least[: n - shift])
-    # A symbol is chosen if some stretch around it has no smaller name; stretches may begin before it.
-    chosen = run.copy()
+    chosen = np.zeros(len(name), bool)
     for shift in range(INTERIOR):
-        at = begin - shift
-        inside = (at >= 0) & (size + shift <= INTERIOR)
-        chosen |= inside & (least[np.maximum(at, 0)] == name)
-    # Texts shorter than a window hold no repeat.
-    enough = np.diff(words.first)[text - 1] >= WINDOW
-    keep = chosen & enough
-    return name[keep], begin[keep], end[keep]
+        inside = (begin >= shift) & (size + shift <= INTERIOR)
+        chosen |= inside & (least[np.maximum(begin - shift, 0)] == name)
+
+    around, whole = window_hashes(words, INTERIOR)
+    at = begin[chosen & ~run & (begin >= MARGIN)] - MARGIN
+    at = at[whole[at]]
+    runs = np.flatnonzero(run)
+    return (
+        np.concatenate([around[at], name[runs]]),
+        np.concatenate([at - (WINDOW - INTERIOR), begin[runs] - WINDOW + 1]),
+        np.concatenate([at + 1, end[runs]]),
+    )
 
 
 def _member(values: np.ndarray, of: np.ndarray) -> np.ndarray:
@@ -91,36 +98,42 @@ def _member(values: np.ndarray, of: np.ndarray) -> np.ndarray:
 
 
 def _keys(docs: DataFrame, find: Callable[[Words, list], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    """Distinct ``doc_id``, ``key`` as ``find`` gives them: a key and the place of its first word."""
+    """Distinct ``place``, ``key`` of the documents, as ``find`` gives keys and a word of each one's text."""
     known = "known" in docs.columns
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+            places = batch.column("place").to_numpy(zero_copy_only=False)
             for row, texts in parts(batch.column("text")):
                 words = split_words(texts)
                 count = len(texts.offsets) - 1
-                key, begin = find(words, batch.column("known")[row : row + count] if known else [])
-                text = np.searchsorted(words.first, begin, "right") - 1
+                key, word = find(words, batch.column("known")[row : row + count] if known else [])
+                text = np.searchsorted(words.first, word, "right") - 1
                 order = np.lexsort((key, text))
                 key, text = key[order], text[order]
                 fresh = np.ones(len(key), bool)
                 fresh[1:] = (key[1:] != key[:-1]) | (text[1:] != text[:-1])
-                columns = [pa.array(ids[row:][text[fresh]]), pa.array(key[fresh].view(np.int64))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "key"])
+                columns = [pa.array(places[row:][text[fresh]]), pa.array(key[fresh].view(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, ["place", "key"])
+
+    return docs.mapInArrow(each, "place long, key long")
+
 
-    return docs.mapInArrow(each, "doc_id long, key long")
+def phrase_keys(words: Words, _: list) -> tuple[np.ndarray, np.ndarray]:
+    """Names of the phrases, each with its last word but those that only a window holds."""
+    name, _, end = phrases(words)
+    return name, end - 1
 
 
-def _known_places(words: Words, known: pa.Array, key: np.ndarray, begin: np.ndarray) -> np.ndarray:
-    """Which of the keys, by the place of their first word, are in the list of their own text."""
-    text = np.searchsorted(words.first, begin, "right") - 1
-    bounds = np.searchsorted(text, np.arange(len(words.first)))
+def _known_keys(words: Words, known: pa.Array, key: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Which of the keys, given with a word of each one's text, are in the list of that text."""
+    order = np.argsort(word, kind="stable")
+    bounds = np.searchsorted(word[order], words.first)
     found = np.zeros(len(key), bool)
     for i in np.flatnonzero(known.is_valid().to_numpy(zero_copy_only=False)).tolist():
         mine = np.sort(known[i].values.to_numpy(zero_copy_only=False).view(np.uint64))
-        a, b = bounds[i], bounds[i + 1]
-        found[a:b] = _member(key[a:b], mine)
+        own = order[bounds[i] : bounds[i + 1]]
+        found[own] = _member(key[own], mine)
     return found
 
 
@@ -131,33 +144,33 @@ def _covered(n: int, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
 
 
 def suspect_windows(words: Words, known: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and places of the windows that touch a symbol known to occur in another document."""
-    name, begin, end = chosen_symbols(words)
-    shared = _known_places(words, known, name, begin)
+    """Hashes and places of the windows around phrases known to occur in another document."""
+    name, begin, end = phrases(words)
+    shared = _known_keys(words, known, name, end - 1)
     window, whole = window_hashes(words, WINDOW)
-    near = _covered(len(window), np.maximum(begin[shared] - WINDOW + 1, 0), end[shared])
+    near = _covered(len(window), np.maximum(begin[shared], 0), end[shared])
     at = np.flatnonzero(near & whole)
     return window[at], at
 
 
-def repeated_windows(docs: DataFrame) -> DataFrame:
+def repeated_windows(docs: DataFrame, dealt: DataFrame) -> DataFrame:
     """For each document that repeats windows of an earlier one, the list ``known`` of their hashes.
 
-    First the chosen symbols of all documents meet, and those found in two documents or more go
-    back to them. Only windows around such symbols are then compared themselves. A key meets its
+    First the phrases of all documents meet, and those found in two documents or more go back to
+    them. Only windows around such phrases are then compared themselves. A key meets its
     smallest document as a minimum and its other documents by a join, so a passage that very many
-    documents share never has to fit into one task.
+    documents share never has to fit into one task. ``dealt`` is ``docs`` partitioned by place.
     """
-    names = _keys(docs, lambda words, _: chosen_symbols(words)[:2]).repartition("key")
-    ends = names.groupBy("key").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
+    names = _keys(docs, phrase_keys).repartition("key")
+    ends = names.groupBy("key").agg(F.min("place").alias("least"), F.max("place").alias("most"))
     shared = names.join(ends.where("least < most"), "key")
-    hits = shared.groupBy("doc_id").agg(F.collect_list("key").alias("known"))
+    hits = staged(shared.groupBy("place").agg(F.collect_list("key").alias("known")), "shared-phrases")
 
-    windows = _keys(docs.join(hits, "doc_id").select("doc_id", "text", "known"), suspect_windows)
+    windows = _keys(dealt.join(hits, "place"), suspect_windows)
     windows = windows.repartition("key")
-    first = windows.groupBy("key").agg(F.min("doc_id").alias("least"))
-    later = windows.join(first, "key").where("least < doc_id")
-    return later.groupBy("doc_id").agg(F.collect_list("key").alias("known"))
+    first = windows.groupBy("key").agg(F.min("place").alias("least"))
+    later = windows.join(first, "key").where("least < place")
+    return later.groupBy("place").agg(F.collect_list("key").alias("known"))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -165,10 +178,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     Earlier means a smaller ``doc_id``. All windows are judged on the texts as they came. Returns
     ``doc_id``, ``n_words``, ``n_removed`` and ``kept``, the remaining words joined by blanks.
-    A null text has no words; rows that share an id don't repeat each other; a row without an id
-    keeps its words and takes none from others. Windows are compared by 64-bit hashes.
+    A null text has no words; rows that share an id don't repeat each other; rows without an id
+    come last. Windows are compared by 64-bit hashes.
     """
-    held = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartition("doc_id")
+    doc_id = F.col("doc_id").cast("long")
+    held = docs.select(
+        doc_id.alias("doc_id"), F.coalesce(doc_id, F.lit(2**63 - 1)).alias("place"), "text"
+    )
+    dealt = held.repartition("place")
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -177,7 +194,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 count = np.diff(words.first)
                 window, whole = window_hashes(words, WINDOW)
                 known = batch.column("known")[row : row + len(count)]
-                repeated = np.flatnonzero(_known_places(words, known, window, np.arange(len(window))) & whole)
+                repeated = np.flatnonzero(_known_keys(words, known, window, np.arange(len(window))) & whole)
                 gone = _covered(len(window), repeated, repeated + WINDOW)
                 raw = texts.data.tobytes()
                 kept, removed = [], []
@@ -192,6 +209,6 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 columns.append(pa.array(kept, pa.binary()).cast(pa.string()))
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "n_removed", "kept"])
 
-    joined = held.join(repeated_windows(held.where("doc_id is not null")), "doc_id", "left")
+    joined = dealt.join(repeated_windows(held, dealt), "place", "left")
     schema = "doc_id long, n_words long, n_removed long, kept string"
     return joined.select("doc_id", "text", "known").mapInArrow(each, schema)
