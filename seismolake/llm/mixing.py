@@ -19,7 +19,7 @@ def word_count(text: Column) -> Column:
 
 def prose_weight(text: Column, words: Column) -> Column:
     """Quality weight of a document: 1, or a quarter if its words are oddly short or long on average."""
-    mean = F.octet_length(text) / words
+    mean = F.try_divide(F.octet_length(text), words)
     return F.when((mean >= 3) & (mean <= 12), 1.0).otherwise(0.25)
 
 
@@ -77,7 +77,7 @@ def mixing_plan(keyed: DataFrame) -> DataFrame:
     totals = source_targets(keyed.groupBy("stratum").agg(F.sum("size").alias("source_size")))
     plan = totals.withColumn(
         "epochs",
-        F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0),
+        F.when(F.col("source_size") > 0, F.floor(F.try_divide("target", "source_size"))).otherwise(0),
     ).withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size"))
     piece = F.floor(SLICES * (1 - F.exp(-F.col("sampling_key") / 4)))
     running = running_total(

@@ -113,9 +113,11 @@ def _steps(token: Column, alphabet: Column) -> Column:
 
     def result(s: Column) -> Column:
         mixed = 2 * s["high"] * (n - s["high"])
-        runs_z = (s["runs"] - 1 - mixed / n) / F.sqrt(mixed * (mixed - n) / (n * n * (n - 1)))
+        runs_spread = F.sqrt(mixed * (mixed - n) / (n * n * (n - 1)))
+        runs_z = F.try_divide(s["runs"] - 1 - mixed / n, runs_spread)
         mean = s["sum"] / n
-        serial_z = (s["lagged"] / (n - 1) - mean * mean) / (s["square"] / n - mean * mean) * F.sqrt(n)
+        variance = s["square"] / n - mean * mean
+        serial_z = F.try_divide(s["lagged"] / (n - 1) - mean * mean, variance) * F.sqrt(n)
         same = F.greatest(F.lit(TEXT_COINCIDENCE), 2 / size)
         pairs = n * (n - 1) / 2
         ordinary_squares = 2 * pairs * same + n
