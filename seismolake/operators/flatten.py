@@ -12,41 +12,84 @@ from pyspark.sql import functions as F
 from seismolake.functions.columns import epoch_ms_to_timestamp, utc_day_of_ms
 from seismolake.schemas import (
     CORRUPT_COLUMN,
-    CURATED_COLUMNS,
     DOCUMENT_SCHEMA,
     JSON_OPTIONS,
-    SYNTAX_SCHEMA,
+    TEXT_FIELDS_SCHEMA,
+    TEXT_PROPERTIES,
 )
 
 INVALID_JSON = "invalid_json"
 WRONG_TYPE = "wrong_type"
+# Epoch milliseconds up to the end of the year 9999; no later or earlier number is a time.
+GREATEST_TIME_MS = 253_402_300_799_999
 
 
 def _no_nan(c: Column) -> Column:
     return F.nanvl(c, F.lit(None).cast("double"))
 
 
+def _one_json_value(text: Column) -> Column:
+    """Whether a text is exactly one JSON value: wrapped in brackets, it is an array of one element."""
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    first = F.try_variant_get(wrapped, "$[0]", "variant")
+    second = F.try_variant_get(wrapped, "$[1]", "variant")
+    return first.isNotNull() & second.isNull()
+
+
+def _has_wrong_text(features: Column) -> Column:
+    """Whether a text field of some feature holds something other than a string or null."""
+
+    def wrong(value: Column) -> Column:
+        return ~F.coalesce(F.schema_of_variant(value), F.lit("VOID")).isin("STRING", "VOID")
+
+    def any_wrong(feature: Column) -> Column:
+        found = wrong(feature["id"])
+        for name in TEXT_PROPERTIES:
+            found = found | wrong(feature["properties"][name])
+        return found
+
+    return F.coalesce(F.exists(features, any_wrong), F.lit(False))
+
+
+def _has_absurd_time(features: Column) -> Column:
+    """Whether some feature's time or version is a number that no timestamp can hold."""
+
+    def absurd(ms: Column) -> Column:
+        return F.coalesce(~ms.between(-GREATEST_TIME_MS, GREATEST_TIME_MS), F.lit(False))
+
+    return F.coalesce(
+        F.exists(features, lambda f: absurd(f["properties"]["time"]) | absurd(f["properties"]["updated"])),
+        F.lit(False),
+    )
+
+
 def parse_documents(docs: DataFrame, payload: str = "payload") -> DataFrame:
     """Add ``features``, ``valid`` and ``reason`` to a frame of raw documents.
 
-    A document is bad when its text is not JSON (``invalid_json``) or a field the jobs read has
-    the wrong JSON type, such as a string magnitude (``wrong_type``). A bad document keeps
-    ``features`` NULL. Missing, null or empty feature arrays are valid.
+    A document is bad when its text is not one JSON value (``invalid_json``), or when it is no
+    object or a field the jobs read has the wrong JSON type or an impossible time
+    (``wrong_type``). A bad document keeps ``features`` NULL. Missing, null or empty feature
+    arrays are valid, and so is a document that is null.
     """
-    parsed = F.from_json(F.col(payload), DOCUMENT_SCHEMA, JSON_OPTIONS)
-    syntax = F.from_json(F.col(payload), SYNTAX_SCHEMA, JSON_OPTIONS)
-    out = docs.withColumn("_parsed", parsed)
-    valid = F.col(f"_parsed.{CORRUPT_COLUMN}").isNull()
+    text = F.col(payload)
+    parsed = docs.withColumn("_parsed", F.from_json(text, DOCUMENT_SCHEMA, JSON_OPTIONS)).withColumn(
+        "_texts", F.from_json(text, TEXT_FIELDS_SCHEMA)["features"]
+    )
+    typed = (
+        text.rlike(r"^\s*\{")
+        & F.col(f"_parsed.{CORRUPT_COLUMN}").isNull()
+        & ~_has_wrong_text(F.col("_texts"))
+        & ~_has_absurd_time(F.col("_parsed.features"))
+    )
+    is_null = text.rlike(r"^\s*null\s*$")
+    reason = F.when(~F.coalesce(_one_json_value(text), F.lit(False)), F.lit(INVALID_JSON)).when(
+        ~(typed | is_null), F.lit(WRONG_TYPE)
+    )
     return (
-        out.withColumn("valid", valid)
-        .withColumn("features", F.when(valid, F.col("_parsed.features")))
-        .withColumn(
-            "reason",
-            F.when(valid, F.lit(None).cast("string"))
-            .when(syntax[CORRUPT_COLUMN].isNotNull(), F.lit(INVALID_JSON))
-            .otherwise(F.lit(WRONG_TYPE)),
-        )
-        .drop("_parsed")
+        parsed.withColumn("reason", reason)
+        .withColumn("valid", F.col("reason").isNull())
+        .withColumn("features", F.when(F.col("valid") & ~is_null, F.col("_parsed.features")))
+        .drop("_parsed", "_texts")
     )
 
 
@@ -104,7 +147,3 @@ def flatten_documents(parsed: DataFrame, keep: list[str] | None = None) -> DataF
 def require_keys(rows: DataFrame) -> DataFrame:
     """Drop rows without an event id or event day; an empty id stays."""
     return rows.where(F.col("event_id").isNotNull() & F.col("dt").isNotNull())
-
-
-def curated_only(rows: DataFrame) -> DataFrame:
-    return rows.select(*CURATED_COLUMNS)

@@ -65,6 +65,10 @@ class Lake:
     def dead_letters(self) -> str:
         return f"{self.root}/dead_letters"
 
+    @property
+    def redriven(self) -> str:
+        return f"{self.root}/redriven"
+
     @property
     def trigger_log(self) -> str:
         return f"{self.root}/trigger_log"
@@ -222,6 +226,7 @@ def _stage_runs(spark, docs, lake, rows_at, bad_at, records_at, order, arrival,
             F.coalesce("rows_written", F.lit(0)).cast("bigint").alias("rows_written"),
             F.coalesce("partitions", F.array().cast("array<string>")).alias("partitions"),
         ).write.mode("overwrite").parquet(records_at)
+        result.release()
     finally:
         parsed.unpersist()
 
@@ -234,18 +239,6 @@ def new_lake(spark: SparkSession, stored: DataFrame | None, label: str) -> Lake:
     return lake
 
 
-def run_days(spark: SparkSession, docs: DataFrame, lake: Lake, label: str = "day") -> list[RunSummary]:
-    """Curate the documents one landing day at a time, in day order.
-
-    The run id of a day is fixed by the day, so re-running a day replaces its records, and the
-    merge leaves an already applied day's rows as they are.
-    """
-    days = sorted(r[0] for r in docs.select("ingest_dt").distinct().collect())
-    return [
-        curate_run(spark, docs.where(F.col("ingest_dt") == d), lake, f"{label}-{d}") for d in days
-    ]
-
-
 # Jobs over a folder of lake tables.
 
 
@@ -277,7 +270,8 @@ def touched_partitions(spark: SparkSession, folder: str) -> DataFrame:
     """The event days a batch of all landed documents would rewrite, with their storage prefixes."""
     from seismolake.functions.columns import partition_prefix
 
-    docs, _ = _inputs(spark, folder)
+    configure(spark)
+    docs = read_table(spark, folder, "feed_docs")
     return (
         batch_of(docs)
         .select("dt")
@@ -304,7 +298,8 @@ def rebuild(docs: DataFrame) -> DataFrame:
 
 def rebuild_from_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the curated table from the whole raw zone into an empty table; the table after."""
-    docs, _ = _inputs(spark, folder)
+    configure(spark)
+    docs = read_table(spark, folder, "feed_docs")
     lake = new_lake(spark, None, "rebuild")
     curate_run(spark, docs, lake, f"rebuild-{uuid.uuid4().hex[:12]}")
     return read_curated(spark, lake.table)
@@ -316,7 +311,8 @@ def region_counts_from_raw(spark: SparkSession, folder: str, as_of: str | None =
     Without ``as_of`` the report day is the latest event day of the rebuilt table, taken as a
     scalar subquery so the whole report stays one plan.
     """
-    docs, _ = _inputs(spark, folder)
+    configure(spark)
+    docs = read_table(spark, folder, "feed_docs")
     table = rebuild(docs)
     day = F.lit(as_of) if as_of is not None else table.select(F.max("dt")).scalar()
     return daily_by_region(_lookback(table, day, 30))
@@ -346,7 +342,7 @@ def stored_vs_rebuilt(spark: SparkSession, folder: str) -> DataFrame:
         return rows.groupBy("event_id").agg(
             F.count(F.lit(1)).alias(f"{name}_rows"),
             F.max("updated_time").alias(f"{name}_updated"),
-            F.sort_array(F.collect_list(F.to_json(F.struct(*CURATED_COLUMNS)))).alias(f"_{name}"),
+            F.sort_array(F.collect_list(F.struct(*CURATED_COLUMNS))).alias(f"_{name}"),
         )
 
     both = side(conform(stored), "stored").join(side(rebuild(docs), "rebuilt"), "event_id", "full")

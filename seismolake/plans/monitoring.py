@@ -40,8 +40,9 @@ def period_statistics(samples: DataFrame) -> DataFrame:
     """One row per (stage, metric, period) of the alarms: the period's sum and maximum."""
     return (
         samples.where(_alarm_filter())
-        .groupBy("stage", "metric", F.window("ts", PERIOD).start.alias("period_start"))
+        .groupBy("stage", "metric", F.window("ts", PERIOD).alias("period"))
         .agg(F.sum("value").alias("total"), F.max("value").alias("peak"))
+        .select("stage", "metric", F.col("period.start").alias("period_start"), "total", "peak")
     )
 
 

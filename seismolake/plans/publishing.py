@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from seismolake.plans.analytics import (
@@ -63,20 +63,19 @@ def dashboard_datasets(table: DataFrame, as_of: str) -> dict[str, DataFrame]:
 def save_results(results: dict[str, DataFrame], root: str, fmt: str = "csv") -> DataFrame:
     """Write each result under ``root/<name>/`` (CSV with a header, or JSON lines) and count it.
 
-    The counts are read back from what was written, one small job per result.
+    The rows are counted while they are written.
     """
     spark = next(iter(results.values())).sparkSession
     rows = []
     for name, df in results.items():
         path = f"{root}/{name}"
-        writer = df.write.mode("overwrite")
+        written = Observation(name)
+        writer = df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
         if fmt == "csv":
             writer.option("header", True).csv(path)
-            written = spark.read.option("header", True).csv(path)
         else:
             writer.json(path)
-            written = spark.read.json(path)
-        rows.append((name, written.count(), path))
+        rows.append((name, written.get["rows"], path))
     return spark.createDataFrame(rows, "name STRING, result_rows BIGINT, path STRING")
 
 

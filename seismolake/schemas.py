@@ -58,7 +58,12 @@ FEATURE_TYPE = T.StructType(
 )
 
 CORRUPT_COLUMN = "_corrupt_record"
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
+JSON_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": CORRUPT_COLUMN,
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 
 # A landed document parsed for its features; a wrongly typed field or broken syntax sets the
 # corrupt-record column.
@@ -68,12 +73,12 @@ DOCUMENT_SCHEMA = T.StructType(
         T.StructField(CORRUPT_COLUMN, T.StringType()),
     ]
 )
-# Every JSON value fits a string field, so only broken syntax sets the corrupt column here.
-SYNTAX_SCHEMA = T.StructType(
-    [
-        T.StructField("features", T.StringType()),
-        T.StructField(CORRUPT_COLUMN, T.StringType()),
-    ]
+# A string field takes any JSON value, so the kind of value is checked on the fields themselves.
+TEXT_PROPERTIES = ["place", "magType", "type", "alert", "status", "url", "net"]
+TEXT_FIELDS_SCHEMA = (
+    "features array<struct<id: variant, properties: struct<"
+    + ", ".join(f"{name}: variant" for name in TEXT_PROPERTIES)
+    + ">>>"
 )
 # The fetch metadata of a document: when it was generated and the request it answered.
 METADATA_SCHEMA = T.StructType(
