@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from seismolake.plans.ingest import gap_backfill, ingest_backfill
+from seismolake.plans.ingest import gap_backfill, ingest_backfill, ingest_during_outages
 from seismolake.plans.publishing import save_results
 from seismolake.streaming import alarms, curate, revisions
 
@@ -52,3 +52,15 @@ def test_short_and_late_backfills(spark, data_dir):
     assert ingest_backfill(spark, folder, "2026-03-01 10:10:00", "2026-03-01 10:40:00").count() == 0
     assert ingest_backfill(spark, folder, "2026-03-01 10:10:00", "2026-03-01 12:00:00").count() == 2
     assert gap_backfill(spark, folder, "2026-06-01 00:00:00").columns[0] == "window_start"
+
+
+def test_outages_fail_only_their_own_polls(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    reports = spark.read.parquet(f"{folder}/feed_outages.parquet").collect()
+    polls = {r.window_end: r for r in ingest_during_outages(spark, folder).collect()}
+    assert len(polls) == ingest_backfill(spark, folder).count()
+    for end, poll in polls.items():
+        errors = [r.error for r in reports if r.start_time <= end < r.end_time]
+        assert poll.error == (min(errors) if errors else None)
+        assert (poll.event, poll.key is None) == (("ingest_error", True) if errors else ("ingest_run", False))
+    assert any(p.error for p in polls.values())
