@@ -16,13 +16,38 @@ UNKNOWN = "und"
 BUCKETS = 1 << 16
 # Unicode ranges (first, end) of letters and the number of their script.
 SCRIPTS = (
-    (0x41, 0x5B, 1), (0x61, 0x7B, 1), (0xAA, 0xAB, 1), (0xBA, 0xBB, 1), (0xC0, 0xD7, 1), (0xD8, 0xF7, 1),
-    (0xF8, 0x250, 1), (0x1E00, 0x1F00, 1), (0x370, 0x400, 2), (0x1F00, 0x2000, 2), (0x400, 0x530, 3),
-    (0x530, 0x590, 4), (0x5D0, 0x5F5, 5), (0x620, 0x700, 6), (0x750, 0x780, 6), (0x900, 0x980, 7),
-    (0x980, 0xA00, 8), (0xA00, 0xA80, 9), (0xA80, 0xB00, 10), (0xB80, 0xC00, 11), (0xC00, 0xC80, 12),
-    (0xC80, 0xD00, 13), (0xD00, 0xD80, 14), (0xE01, 0xE80, 15), (0xE80, 0xF00, 16), (0x10A0, 0x1100, 17),
-    (0x1100, 0x1200, 18), (0xAC00, 0xD7B0, 18), (0x1200, 0x13A0, 19), (0x3041, 0x3100, 20), (0x3400, 0x9FFF, 21),
-)
+    (0x41, 0x5B, 1),
+    (0x61, 0x7B, 1),
+    (0xAA, 0xAB, 1),
+    (0xBA, 0xBB, 1),
+    (0xC0, 0xD7, 1),
+    (0xD8, 0xF7, 1),
+    (0xF8, 0x250, 1),
+    (0x1E00, 0x1F00, 1),
+    (0x370, 0x400, 2),
+    (0x1F00, 0x2000, 2),
+    (0x400, 0x530, 3),
+    (0x530, 0x590, 4),
+    (0x5D0, 0x5F5, 5),
+    (0x620, 0x700, 6),
+    (0x750, 0x780, 6),
+    (0x900, 0x980, 7),
+    (0x980, 0xA00, 8),
+    (0xA00, 0xA80, 9),
+    (0xA80, 0xB00, 10),
+    (0xB80, 0xC00, 11),
+    (0xC00, 0xC80, 12),
+    (0xC80, 0xD00, 13),
+    (0xD00, 0xD80, 14),
+    (0xE01, 0xE80, 15),
+    (0xE80, 0xF00, 16),
+    (0x10A0, 0x1100, 17),
+    (0x1100, 0x1200, 18),
+    (0xAC00, 0xD7B0, 18),
+    (0x1200, 0x13A0, 19),
+    (0x3041, 0x3100, 20),
+    (0x3400, 0x9FFF, 21),
+)
 _SCRIPT_OF = np.zeros(0x10000, np.int8)
 for _low, _high, _script in SCRIPTS:
     _SCRIPT_OF[_low:_high] = _script
