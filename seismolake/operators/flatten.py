@@ -31,13 +31,16 @@ def _no_nan(c: Column) -> Column:
 def _one_json_value(text: Column) -> Column:
     """Whether a text is exactly one JSON value: wrapped in brackets, it is an array of one element."""
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    first = F.try_variant_get(wrapped, "$[0]", "variant")
-    second = F.try_variant_get(wrapped, "$[1]", "variant")
-    return first.isNotNull() & second.isNull()
+    return F.coalesce(F.size(wrapped.try_cast("array<variant>")) == 1, F.lit(False))
 
 
-def _has_wrong_text(features: Column) -> Column:
-    """Whether a text field of some feature holds something other than a string or null."""
+def _has_wrong_text(text: Column) -> Column:
+    """Whether a text field of some feature holds something other than a string or null.
+
+    Few documents have such a value behind any key of these names; only those are parsed for it.
+    """
+    suspect = text.rlike(rf'"(id|{"|".join(TEXT_PROPERTIES)})"\s*:\s*[^"n\s]')
+    features = F.from_json(text, TEXT_FIELDS_SCHEMA)["features"]
 
     def wrong(value: Column) -> Column:
         return ~F.coalesce(F.schema_of_variant(value), F.lit("VOID")).isin("STRING", "VOID")
@@ -48,7 +51,7 @@ def _has_wrong_text(features: Column) -> Column:
             found = found | wrong(feature["properties"][name])
         return found
 
-    return F.coalesce(F.exists(features, any_wrong), F.lit(False))
+    return F.when(suspect, F.coalesce(F.exists(features, any_wrong), F.lit(False))).otherwise(False)
 
 
 def _has_absurd_time(features: Column) -> Column:
@@ -72,24 +75,22 @@ def parse_documents(docs: DataFrame, payload: str = "payload") -> DataFrame:
     arrays are valid, and so is a document that is null.
     """
     text = F.col(payload)
-    parsed = docs.withColumn("_parsed", F.from_json(text, DOCUMENT_SCHEMA, JSON_OPTIONS)).withColumn(
-        "_texts", F.from_json(text, TEXT_FIELDS_SCHEMA)["features"]
-    )
+    parsed = docs.withColumn("_parsed", F.from_json(text, DOCUMENT_SCHEMA, JSON_OPTIONS))
     typed = (
         text.rlike(r"^\s*\{")
         & F.col(f"_parsed.{CORRUPT_COLUMN}").isNull()
-        & ~_has_wrong_text(F.col("_texts"))
+        & ~_has_wrong_text(text)
         & ~_has_absurd_time(F.col("_parsed.features"))
     )
     is_null = text.rlike(r"^\s*null\s*$")
-    reason = F.when(~F.coalesce(_one_json_value(text), F.lit(False)), F.lit(INVALID_JSON)).when(
+    reason = F.when(~_one_json_value(text), F.lit(INVALID_JSON)).when(
         ~(typed | is_null), F.lit(WRONG_TYPE)
     )
     return (
         parsed.withColumn("reason", reason)
         .withColumn("valid", F.col("reason").isNull())
         .withColumn("features", F.when(F.col("valid") & ~is_null, F.col("_parsed.features")))
-        .drop("_parsed", "_texts")
+        .drop("_parsed")
     )
 
 
