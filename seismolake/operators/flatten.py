@@ -39,7 +39,9 @@ def _has_wrong_text(text: Column) -> Column:
 
     Few documents have such a value behind any key of these names; only those are parsed for it.
     """
-    suspect = text.rlike(rf'"(id|{"|".join(TEXT_PROPERTIES)})"\s*:\s*[^"n\s]')
+    # The feed's own metadata has a number as its status.
+    rest = F.regexp_replace(text, r'"metadata"\s*:\s*\{[^{}]*\}', "")
+    suspect = rest.rlike(rf'"(id|{"|".join(TEXT_PROPERTIES)})"\s*:\s*[^"n\s]')
     features = F.from_json(text, TEXT_FIELDS_SCHEMA)["features"]
 
     def wrong(value: Column) -> Column:
