@@ -16,6 +16,8 @@ from seismolake.llm.storage import staged
 SHINGLE = 4
 MOST_BITS = 4
 SEED = 42
+# Fingerprints of one grid cell that a task compares at once; larger cells are split.
+MOST_MEMBERS = 20_000
 # Each half of a fingerprint is cut into segments of two bits, whose counts are 0, 1 or 2.
 _SEGMENTS = 16
 _PAIRS = np.uint64(0x5555555555555555)
@@ -101,58 +103,106 @@ def spanning_links(values: np.ndarray, most_bits: int) -> list[tuple[int, int]]:
     return links
 
 
-def similar_fingerprints(distinct: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
-    """Links ``a``, ``b`` between distinct fingerprints that connect all within ``most_bits`` (4 at most)."""
-    if not 0 <= most_bits <= MOST_BITS:
-        raise ValueError(f"most_bits must be from 0 to {MOST_BITS}")
+def _link_cells(cells: DataFrame, most_bits: int, most_members: int | None = None) -> DataFrame:
+    """Links ``a``, ``b`` within each cell of ``cell``, ``fingerprint``.
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = batch.column("fingerprint").to_numpy(zero_copy_only=False).view(np.uint64)
-            for low in range(0, len(values), 4096):
-                rows, cells = grid_cells(values[low : low + 4096])
-                columns = [pa.array(cells.view(np.int64)), pa.array(values[low:][rows].view(np.int64))]
-                yield pa.RecordBatch.from_arrays(columns, ["cell", "fingerprint"])
+    A cell of more than ``most_members`` is passed on instead of compared: its members come back
+    as ``a`` with their ``cell``, which is null for links. So no task holds more than that.
+    """
+    limit = most_members or np.inf
+
+    def compare(cells: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+        bounds = np.concatenate([[0], np.flatnonzero(cells[1:] != cells[:-1]) + 1, [len(cells)]])
+        sizes = np.diff(bounds)
+        pairs = bounds[:-1][sizes == 2]
+        pairs = pairs[np.bitwise_count(values[pairs] ^ values[pairs + 1]) <= most_bits]
+        larger = [
+            x
+            for i in np.flatnonzero((sizes > 2) & (sizes <= limit))
+            for x in spanning_links(values[bounds[i] : bounds[i + 1]], most_bits)
+        ]
+        more = np.array(larger, np.uint64).reshape(-1, 2)
+        passed = np.repeat(sizes > limit, sizes)
+        a = np.concatenate([values[pairs], more[:, 0], values[passed]])
+        b = np.concatenate([values[pairs + 1], more[:, 1], values[passed]])
+        links = len(pairs) + len(more)
+        cell = np.concatenate([np.zeros(links, np.int64), cells[passed]])
+        columns = [pa.array(a.view(np.int64)), pa.array(b.view(np.int64)), pa.array(cell, mask=np.arange(len(a)) < links)]
+        return pa.RecordBatch.from_arrays(columns, ["a", "b", "cell"])
+
+    def pass_on(cells: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+        members = pa.array(values.view(np.int64))
+        return pa.RecordBatch.from_arrays([members, members, pa.array(cells)], ["a", "b", "cell"])
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def found(cells: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-            bounds = np.concatenate([[0], np.flatnonzero(cells[1:] != cells[:-1]) + 1, [len(cells)]])
-            sizes = np.diff(bounds)
-            pairs = bounds[:-1][sizes == 2]
-            pairs = pairs[np.bitwise_count(values[pairs] ^ values[pairs + 1]) <= most_bits]
-            a, b = values[pairs], values[pairs + 1]
-            larger = [
-                x
-                for i in np.flatnonzero(sizes > 2)
-                for x in spanning_links(values[bounds[i] : bounds[i + 1]], most_bits)
-            ]
-            more = np.array(larger, np.uint64).reshape(-1, 2)
-            columns = [np.concatenate([a, more[:, 0]]), np.concatenate([b, more[:, 1]])]
-            return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], ["a", "b"])
-
-        held_cells, held_values = np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        held_cells, held_values, passing = np.zeros(0, np.int64), np.zeros(0, np.uint64), None
         for batch in batches:
             cells = np.concatenate([held_cells, batch.column("cell").to_numpy(zero_copy_only=False)])
             fresh = batch.column("fingerprint").to_numpy(zero_copy_only=False).view(np.uint64)
             values = np.concatenate([held_values, fresh])
+            if passing is not None:
+                more = np.searchsorted(cells, passing, "right")
+                yield pass_on(cells[:more], values[:more])
+                cells, values = cells[more:], values[more:]
             # The last cell may go on in the next batch.
             whole = np.searchsorted(cells, cells[-1]) if len(cells) else 0
             if whole:
-                yield found(cells[:whole], values[:whole])
+                yield compare(cells[:whole], values[:whole])
+                passing = None
             held_cells, held_values = cells[whole:], values[whole:]
+            if len(held_cells) > limit:
+                yield pass_on(held_cells, held_values)
+                passing = held_cells[0]
+                held_cells, held_values = held_cells[:0], held_values[:0]
+            elif len(held_cells):
+                passing = None
         if len(held_cells):
-            yield found(held_cells, held_values)
+            yield compare(held_cells, held_values)
+
+    dealt = cells.repartition("cell").sortWithinPartitions("cell")
+    return dealt.mapInArrow(link, "a long, b long, cell long")
+
 
+def _split_cells(crowded: DataFrame, most_members: int) -> DataFrame:
+    """Deal the members of crowded cells into blocks, and every two blocks of a cell into a cell of their own.
+
+    Any two members still meet, in cells of about ``most_members``.
+    """
+    sizes = crowded.groupBy("cell").agg(F.ceil(2 * F.count("*") / most_members).cast("int").alias("blocks"))
+    block = F.pmod(F.xxhash64("fingerprint"), F.col("blocks")).cast("int")
     return (
-        distinct.select("fingerprint")
-        .mapInArrow(place, "cell long, fingerprint long")
-        .repartition("cell")
-        .sortWithinPartitions("cell")
-        .mapInArrow(link, "a long, b long")
-        .distinct()
+        crowded.join(sizes, "cell")
+        .select("cell", "fingerprint", block.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+        .select(F.xxhash64("cell", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "fingerprint")
     )
 
 
+def similar_fingerprints(
+    distinct: DataFrame, most_bits: int = MOST_BITS, most_members: int = MOST_MEMBERS
+) -> DataFrame:
+    """Links ``a``, ``b`` between distinct fingerprints that connect all within ``most_bits`` (4 at most).
+
+    A cell with more than ``most_members`` fingerprints, as thousands of versions of one text
+    give, is compared block by block in many tasks; no link is lost.
+    """
+    if not 0 <= most_bits <= MOST_BITS:
+        raise ValueError(f"most_bits must be from 0 to {MOST_BITS}")
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = batch.column("fingerprint").to_numpy(zero_copy_only=False).view(np.uint64)
+            for low in range(0, len(values), 4096):
+                rows, cells = grid_cells(values[low : low + 4096])
+                columns = [pa.array(cells.view(np.int64)), pa.array(values[low:][rows].view(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, ["cell", "fingerprint"])
+
+    placed = distinct.select("fingerprint").mapInArrow(place, "cell long, fingerprint long")
+    first = staged(_link_cells(placed, most_bits, most_members), "cell-links")
+    crowded = first.where("cell is not null").select("cell", F.col("a").alias("fingerprint"))
+    second = _link_cells(_split_cells(crowded, most_members), most_bits)
+    return first.where("cell is null").select("a", "b").union(second.select("a", "b")).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, most_bits: int = MOST_BITS) -> DataFrame:
     """Group documents whose SimHash fingerprints are linked by at most ``most_bits`` differing bits.
 
