@@ -27,9 +27,14 @@ def sketches(texts: pa.Array, k: int = SKETCH, shingle: int = SHINGLE) -> list[n
     for _, piece in parts(texts):
         words = split_words(piece)
         hashes, whole = window_hashes(words, shingle)
-        # A short text's only shingle begins at its first word.
-        short = words.first[:-1][(np.diff(words.first) > 0) & (np.diff(words.first) < shingle)]
-        whole[short] = True
+        # A short text's only shingle begins at its first word and holds that text's words alone.
+        counts = np.diff(words.first)
+        for n in range(1, shingle):
+            short = counts == n
+            alone = words._replace(hash=words.hash[np.repeat(short, counts)], first=np.arange(short.sum() + 1) * n)
+            at = words.first[:-1][short]
+            hashes[at] = window_hashes(alone, n)[0][::n]
+            whole[at] = True
         hashes = (hashes >> np.uint64(32)).astype(np.uint32)
         for a, b in zip(words.first[:-1].tolist(), words.first[1:].tolist(), strict=True):
             mine = np.sort(hashes[a:b][whole[a:b]])
