@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +26,18 @@ ENCODINGS = (
 )
 # Chance that two letters of ordinary text are the same.
 TEXT_COINCIDENCE = 0.065
+# How ordinary long tokens (names, paths, compounds) go on: the chance of an upper-case letter, a
+# lower-case letter, a digit and a sign at the start and after each of these four.
+SYMBOL_KINDS = (UPPER, LOWER, DIGITS, "+/_-")
+FOLLOWS = (
+    (0.25, 0.50, 0.20, 0.05),
+    (0.60, 0.30, 0.04, 0.06),
+    (0.05, 0.85, 0.02, 0.08),
+    (0.05, 0.10, 0.70, 0.15),
+    (0.15, 0.60, 0.20, 0.05),
+)
+# Letters by how often words use them, with the chance of each letter of the group.
+LETTER_CHANCES = {"etaoinsrhl": 0.073, "dcumfpgwybvk": 0.0208, "jxqz": 0.005}
 # Lengths at which a new band begins; discoveries are controlled within each band.
 BANDS = (20, 32, 48, 96)
 # Steps of the evidence scale for one factor e of the p-value.
@@ -63,9 +77,15 @@ def _located(text: Column, pattern: str, kind: str, value_group: int = 0) -> Col
     return F.when(text.rlike(pattern), found).otherwise(F.array().cast(f"array<{entry}>"))
 
 
-def _lower_tail(z: Column) -> Column:
-    """Chance of a standard normal value below ``z``, by the logistic approximation."""
-    return 1 / (1 + F.exp(-1.5976 * z - 0.07056 * z * z * z))
+def _text_costs() -> list[float]:
+    """-ln of the chance of each symbol in ordinary tokens: all symbols at the start, then after each kind."""
+    letters = {c: chance for group, chance in LETTER_CHANCES.items() for c in group}
+    return [
+        -math.log(share * letters.get(c.lower(), 1 / len(symbols)))
+        for shares in FOLLOWS
+        for share, symbols in zip(shares, SYMBOL_KINDS, strict=True)
+        for c in symbols
+    ]
 
 
 def _let(value: Column, use) -> Column:
@@ -76,20 +96,20 @@ def _let(value: Column, use) -> Column:
 def evidence(token: Column) -> Column:
     """How strongly a token speaks for a random string, in steps of a twentieth of -ln(p).
 
-    The chi-squared statistic of the symbol counts is compared with what ordinary text of the
-    same length would give, so short tokens can't reach strong evidence. A token whose order
-    shows a pattern, by the number of runs above and below the middle of the alphabet or by the
-    correlation of neighbours, counts for nothing, nor does one without a digit.
+    p is how much likelier the token is as ordinary text than as a uniform draw from its alphabet.
+    Ordinary text reaches a value of p or less with a chance of p at most, and a few dozen random
+    symbols suffice for a small one. A token counts for nothing if its symbols repeat as often as
+    those of text, or if its order shows a pattern, by the number of runs above and below the
+    middle of the alphabet or by the correlation of neighbours.
     """
     alphabet = F.lit(ENCODINGS[-1][1])
     for pattern, letters in reversed(ENCODINGS[:-1]):
         alphabet = F.when(token.rlike(f"^{pattern}$"), F.lit(letters)).otherwise(alphabet)
-    tested = F.when(token.rlike("[0-9]"), _let(alphabet, lambda a: _steps(token, a)))
-    return F.coalesce(tested, F.lit(0)).cast("int")
+    return F.coalesce(_let(alphabet, lambda a: _steps(token, a)), F.lit(0)).cast("int")
 
 
 def _steps(token: Column, alphabet: Column) -> Column:
-    """Evidence of a token over its alphabet; null where its order shows a pattern."""
+    """Evidence of a token over its alphabet; null where its symbols or their order show a pattern."""
     letters = F.regexp_extract_all(token, F.lit("."), F.lit(0))
     n, size = F.length(token).cast("double"), F.length(alphabet).cast("double")
     squares = F.aggregate(
@@ -97,11 +117,15 @@ def _steps(token: Column, alphabet: Column) -> Column:
         F.lit(0.0),
         lambda total, c: total + F.pow(n - F.length(F.replace(token, c, F.lit(""))), F.lit(2.0)),
     )
-    zero = F.struct(*[F.lit(0.0).alias(x) for x in ("sum", "square", "lagged", "last", "high", "runs")])
+    zero = F.struct(*[F.lit(0.0).alias(x) for x in ("sum", "square", "lagged", "last", "high", "runs", "cost", "kind")])
+    costs = F.array(*[F.lit(c) for c in _text_costs()])
+    ends = [len("".join(SYMBOL_KINDS[:i])) for i in range(len(SYMBOL_KINDS))]
 
     def step(s: Column, letter: Column) -> Column:
         x = F.instr(alphabet, letter).cast("double")
         is_high, was_high = x > size / 2, s["last"] > size / 2
+        symbol = F.instr(F.lit("".join(SYMBOL_KINDS)), letter)
+        cost = F.element_at(costs, (s["kind"] * len("".join(SYMBOL_KINDS)) + symbol).cast("int"))
         return F.struct(
             (s["sum"] + x).alias("sum"),
             (s["square"] + x * x).alias("square"),
@@ -109,6 +133,8 @@ def _steps(token: Column, alphabet: Column) -> Column:
             x.alias("last"),
             (s["high"] + is_high.cast("double")).alias("high"),
             (s["runs"] + ((s["last"] == 0) | (is_high != was_high)).cast("double")).alias("runs"),
+            (s["cost"] + cost).alias("cost"),
+            sum((symbol > end).cast("double") for end in ends).alias("kind"),
         )
 
     def result(s: Column) -> Column:
@@ -119,13 +145,10 @@ def _steps(token: Column, alphabet: Column) -> Column:
         variance = s["square"] / n - mean * mean
         serial_z = F.try_divide(s["lagged"] / (n - 1) - mean * mean, variance) * F.sqrt(n)
         same = F.greatest(F.lit(TEXT_COINCIDENCE), 2 / size)
-        pairs = n * (n - 1) / 2
-        ordinary_squares = 2 * pairs * same + n
-        spread = 2 * F.sqrt(pairs * same * (1 - same) + pairs * (n - 2) * same * same)
         # Chi-squared is squares * size / n - n; the factor and the offset cancel out here.
-        ordinary = _lower_tail((squares - ordinary_squares) / spread)
-        steps = F.floor(-F.log(F.greatest(ordinary, F.lit(1e-300))) * STEPS)
-        return F.when((F.abs(runs_z) < 3.3) & (F.abs(serial_z) < 3.3), steps)
+        varied = squares < n * (n - 1) * same + n
+        gain = F.least(F.greatest(s["cost"] - n * F.log(size), F.lit(0.0)), F.lit(690.0))
+        return F.when(varied & (F.abs(runs_z) < 3.3) & (F.abs(serial_z) < 3.3), F.floor(gain * STEPS))
 
     return F.aggregate(letters, zero, step, result)
 
@@ -137,10 +160,10 @@ def _band(length: Column) -> Column:
 def evidence_needed(docs: DataFrame, rate: float = 0.05) -> list[int | None]:
     """Per length band, the least evidence at which at most ``rate`` of the finds are ordinary text.
 
-    The step-up rule of Benjamini and Hochberg over all candidates of all documents, on counts
-    per evidence step; a band without any find has None. The result has one entry per band.
+    The step-up rule of Benjamini and Hochberg over the distinct candidates of all documents, on
+    counts per evidence step; a band without any find has None. The result has one entry per band.
     """
-    tokens = docs.select(F.explode(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))).alias("token"))
+    tokens = docs.select(F.explode(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))).alias("token")).distinct()
     steps = tokens.groupBy(_band(F.length("token")).alias("band"), evidence(F.col("token")).alias("step")).count()
     band = Window.partitionBy("band")
     found = F.sum("count").over(band.orderBy(F.desc("step")))
