@@ -27,11 +27,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near-duplicates keep the document with the smallest id.
 
-    Repeated rows become one. A document without an id can't be named as a duplicate and stays.
+    Repeated rows become one. Different texts under one id are judged each for itself, and those
+    that share the smallest id of a group all stay. A document without an id can't be named as a
+    duplicate and stays.
     """
-    groups = simhash.near_duplicate_groups(docs)
-    repeats = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(repeats, "doc_id", "left_anti").select(*docs.columns).distinct()
+    marked = docs.withColumn("_content", F.xxhash64("text"))
+    groups = simhash.near_duplicate_groups(marked, also=["_content"])
+    repeats = groups.where("doc_id <> component_id").select("doc_id", "_content")
+    return marked.join(repeats, ["doc_id", "_content"], "left_anti").select(*docs.columns).distinct()
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

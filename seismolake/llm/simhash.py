@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -47,17 +47,19 @@ def simhash(text: str | None, shingle: int = SHINGLE) -> int:
     return sum(1 << i for i in np.flatnonzero(2 * total > n).tolist())
 
 
-def fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """``doc_id`` and the SimHash ``fingerprint`` of every document, as a signed 64-bit number."""
+def fingerprints(docs: DataFrame, shingle: int = SHINGLE, also: Sequence[str] = ()) -> DataFrame:
+    """``doc_id``, the columns ``also`` and the SimHash ``fingerprint`` of every document, as a signed 64-bit number."""
+    held = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *also, "text")
+    schema = held.drop("text").schema.add("fingerprint", "long")
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = np.array([simhash(t.as_py(), shingle) for t in batch.column("text")], np.uint64)
-            columns = [batch.column("doc_id"), pa.array(values.view(np.int64))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "fingerprint"])
+            names = ["doc_id", *also]
+            columns = [*map(batch.column, names), pa.array(values.view(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, [*names, "fingerprint"])
 
-    held = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return held.mapInArrow(each, "doc_id long, fingerprint long")
+    return held.mapInArrow(each, schema)
 
 
 def grid_cells(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -203,15 +205,17 @@ def similar_fingerprints(
     return first.where("cell is null").select("a", "b").union(second.select("a", "b")).distinct()
 
 
-def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, most_bits: int = MOST_BITS) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, shingle: int = SHINGLE, most_bits: int = MOST_BITS, also: Sequence[str] = ()
+) -> DataFrame:
     """Group documents whose SimHash fingerprints are linked by at most ``most_bits`` differing bits.
 
-    Returns ``doc_id``, ``fingerprint`` (16 hexadecimal digits) and ``component_id``, the smallest
-    id that can be reached over links. Only distinct fingerprints are compared, so groups of
+    Returns ``doc_id``, the columns ``also`` of ``docs``, ``fingerprint`` (16 hexadecimal digits) and
+    ``component_id``, the smallest id that can be reached over links. Only distinct fingerprints are compared, so groups of
     exact copies cost nothing more. Documents without words have fingerprint 0 and are linked
     like any other. An empty table gives no rows.
     """
-    prints = staged(fingerprints(docs, shingle), "simhash")
+    prints = staged(fingerprints(docs, shingle, also), "simhash")
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
     groups = connected_components(similar_fingerprints(distinct, most_bits))
     members = distinct.join(groups, distinct["fingerprint"] == groups["node"], "left").select(
@@ -220,5 +224,5 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, most_bits: in
     smallest = members.groupBy("component").agg(F.min("least").alias("component_id"))
     named = members.join(smallest, "component").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+        "doc_id", *also, F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )

@@ -18,6 +18,14 @@ def test_stages_keep_the_columns_and_take_effect(spark, data_dir):
     assert coded.count() == counts[4]
 
 
+def test_only_the_duplicate_goes_where_texts_share_an_id(spark):
+    first, other = (" ".join(f"{letter}{i}" for i in range(60)) for letter in "ab")
+    rows = [(3, first), (5, first.upper()), (5, other), (5, None), (7, other)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert {tuple(r) for r in kept.collect()} == {(3, first), (5, other), (5, None)}
+
+
 def test_whole_run_on_odd_rows(spark, data_dir):
     source = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet")
     rows = source.unionByName(source.limit(20)).union(source.limit(1).selectExpr("doc_id", "null", "null", "null", "null"))
