@@ -11,87 +11,109 @@ from pyspark.sql import functions as F
 
 from seismolake.functions.columns import epoch_ms_to_timestamp, utc_day_of_ms
 from seismolake.schemas import (
+    ANY_DOCUMENT_SCHEMA,
     CORRUPT_COLUMN,
     DOCUMENT_SCHEMA,
     JSON_OPTIONS,
     TEXT_FIELDS_SCHEMA,
     TEXT_PROPERTIES,
+    WRAPPING_KEY,
 )
 
 INVALID_JSON = "invalid_json"
 WRONG_TYPE = "wrong_type"
 # Epoch milliseconds up to the end of the year 9999; no later or earlier number is a time.
 GREATEST_TIME_MS = 253_402_300_799_999
+GREATEST_INT = 2_147_483_647
+# What a text field holds after parsing when the document had a number, a boolean, an object or an
+# array there; a string may look the same, so a match is looked at again. Fields are split by \x01.
+_LOOKS_UNQUOTED = r"(^|\x01)(-?[0-9.]+([eE][-+]?[0-9]+)?|true|false|[\[{][^\x01]*)(\x01|$)"
 
 
 def _no_nan(c: Column) -> Column:
     return F.nanvl(c, F.lit(None).cast("double"))
 
 
-def _one_json_value(text: Column) -> Column:
-    """Whether a text is exactly one JSON value: wrapped in brackets, it is an array of one element."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return F.coalesce(F.size(wrapped.try_cast("array<variant>")) == 1, F.lit(False))
+def _wrapped(text: Column) -> Column:
+    """The text as the only element of an array, so that anything before or after its value shows."""
+    return F.concat(F.lit(f'{{"{WRAPPING_KEY}":['), text, F.lit("]}"))
 
 
-def _has_wrong_text(text: Column) -> Column:
-    """Whether a text field of some feature holds something other than a string or null.
+def _holds(number: Column, least: int, greatest: int) -> Column:
+    """Whether a number is absent or a whole one between two bounds."""
+    return F.coalesce(number.between(least, greatest) & (number == F.floor(number)), number.isNull())
 
-    Few documents have such a value behind any key of these names; only those are parsed for it.
-    """
-    # The feed's own metadata has a number as its status.
-    rest = F.regexp_replace(text, r'"metadata"\s*:\s*\{[^{}]*\}', "")
-    suspect = rest.rlike(rf'"(id|{"|".join(TEXT_PROPERTIES)})"\s*:\s*[^"n\s]')
-    features = F.from_json(text, TEXT_FIELDS_SCHEMA)["features"]
 
-    def wrong(value: Column) -> Column:
-        return ~F.coalesce(F.schema_of_variant(value), F.lit("VOID")).isin("STRING", "VOID")
+def _numbers_fit(feature: Column) -> Column:
+    props = feature["properties"]
+    fit = F.lit(True)
+    for name in ("time", "updated"):
+        fit = fit & _holds(props[name], -GREATEST_TIME_MS, GREATEST_TIME_MS)
+    for name in ("tsunami", "sig"):
+        fit = fit & _holds(props[name], -GREATEST_INT - 1, GREATEST_INT)
+    return fit
 
-    def any_wrong(feature: Column) -> Column:
-        found = wrong(feature["id"])
-        for name in TEXT_PROPERTIES:
-            found = found | wrong(feature["properties"][name])
-        return found
 
-    return F.when(suspect, F.coalesce(F.exists(features, any_wrong), F.lit(False))).otherwise(False)
+def _texts_look_quoted(feature: Column) -> Column:
+    texts = [feature["id"], *[feature["properties"][name] for name in TEXT_PROPERTIES]]
+    return ~F.concat_ws("\x01", *texts).rlike(_LOOKS_UNQUOTED)
 
 
-def _has_absurd_time(features: Column) -> Column:
-    """Whether some feature's time or version is a number that no timestamp can hold."""
+def _of_one(value: Column, test) -> Column:
+    """A test that reads ``value`` in several places.
 
-    def absurd(ms: Column) -> Column:
-        return F.coalesce(~ms.between(-GREATEST_TIME_MS, GREATEST_TIME_MS), F.lit(False))
+    Spark computes an expression that stands in a plan twice ahead of the conditions around it;
+    named once, a costly parse runs only for the rows that need it.
+    """
+    return F.exists(F.array(value), test)
 
-    return F.coalesce(
-        F.exists(features, lambda f: absurd(f["properties"]["time"]) | absurd(f["properties"]["updated"])),
-        F.lit(False),
-    )
+
+def _has_wrong_text(text: Column) -> Column:
+    """Whether a text field of some feature holds something other than a string or null."""
+    parsed = F.from_json(text, TEXT_FIELDS_SCHEMA, JSON_OPTIONS)
+
+    def any_wrong(feature: Column) -> Column:
+        found = F.lit(False)
+        for value in [feature["id"], *[feature["properties"][name] for name in TEXT_PROPERTIES]]:
+            found = found | ~F.coalesce(F.schema_of_variant(value), F.lit("VOID")).isin("STRING", "VOID")
+        return found
+
+    # A value that can't be read here is an odd object or array, not a string.
+    return _of_one(parsed, lambda p: p[CORRUPT_COLUMN].isNotNull() | F.exists(p["features"], any_wrong))
 
 
 def parse_documents(docs: DataFrame, payload: str = "payload") -> DataFrame:
     """Add ``features``, ``valid`` and ``reason`` to a frame of raw documents.
 
     A document is bad when its text is not one JSON value (``invalid_json``), or when it is no
-    object or a field the jobs read has the wrong JSON type or an impossible time
-    (``wrong_type``). A bad document keeps ``features`` NULL. Missing, null or empty feature
-    arrays are valid, and so is a document that is null.
+    object or a field the jobs read has the wrong JSON type or an impossible number
+    (``wrong_type``). ``100.0`` and ``1.7e12`` are whole numbers; of a key repeated within an
+    object the last value counts. A bad document keeps ``features`` NULL. Missing, null or empty
+    feature arrays are valid, and so is a document that is null. A document may be as large as a
+    string can be.
+
+    One parse gives the features and every error of syntax. Only documents found bad, or with a
+    text that reads like a number or an object, are parsed once more.
     """
     text = F.col(payload)
-    parsed = docs.withColumn("_parsed", F.from_json(text, DOCUMENT_SCHEMA, JSON_OPTIONS))
-    typed = (
-        text.rlike(r"^\s*\{")
-        & F.col(f"_parsed.{CORRUPT_COLUMN}").isNull()
-        & ~_has_wrong_text(text)
-        & ~_has_absurd_time(F.col("_parsed.features"))
+    parsed = docs.withColumn("_parsed", F.from_json(_wrapped(text), DOCUMENT_SCHEMA, JSON_OPTIONS))
+    document = F.col(f"_parsed.{WRAPPING_KEY}")
+    features = F.get(document, 0)["features"]
+    read = F.col(f"_parsed.{CORRUPT_COLUMN}").isNull() & (F.size(document) == 1)
+    wrong = ~F.forall(features, _numbers_fit) | (
+        ~F.forall(features, _texts_look_quoted) & _has_wrong_text(text)
+    )
+    one_value = _of_one(
+        F.from_json(_wrapped(text), ANY_DOCUMENT_SCHEMA, JSON_OPTIONS),
+        lambda p: p[CORRUPT_COLUMN].isNull() & (F.size(p[WRAPPING_KEY]) == 1),
     )
-    is_null = text.rlike(r"^\s*null\s*$")
-    reason = F.when(~_one_json_value(text), F.lit(INVALID_JSON)).when(
-        ~(typed | is_null), F.lit(WRONG_TYPE)
+    reason = F.when(read, F.when(wrong, F.lit(WRONG_TYPE))).otherwise(
+        F.when(one_value, F.lit(WRONG_TYPE)).otherwise(F.lit(INVALID_JSON))
     )
     return (
         parsed.withColumn("reason", reason)
         .withColumn("valid", F.col("reason").isNull())
-        .withColumn("features", F.when(F.col("valid") & ~is_null, F.col("_parsed.features")))
+        .withColumn("features", F.when(F.col("valid"), features))
         .drop("_parsed")
     )
 
@@ -108,12 +130,13 @@ def feature_columns(feature: Column, event_id: Column | None = None) -> list[Col
     of the event time and NULL without one.
     """
     props = feature["properties"]
+    time = props["time"].cast("bigint")
     coords = feature["geometry"]["coordinates"]
     eid = feature["id"] if event_id is None else event_id
     return [
         eid.alias("event_id"),
-        epoch_ms_to_timestamp(props["time"]).alias("event_time"),
-        epoch_ms_to_timestamp(props["updated"]).alias("updated_time"),
+        epoch_ms_to_timestamp(time).alias("event_time"),
+        epoch_ms_to_timestamp(props["updated"].cast("bigint")).alias("updated_time"),
         _no_nan(props["mag"]).alias("mag"),
         props["magType"].alias("magtype"),
         props["place"].alias("place"),
@@ -121,13 +144,13 @@ def feature_columns(feature: Column, event_id: Column | None = None) -> list[Col
         _no_nan(F.get(coords, 1)).alias("latitude"),
         _no_nan(F.get(coords, 2)).alias("depth_km"),
         props["type"].alias("type"),
-        props["tsunami"].alias("tsunami"),
-        props["sig"].alias("sig"),
+        props["tsunami"].cast("int").alias("tsunami"),
+        props["sig"].cast("int").alias("sig"),
         props["alert"].alias("alert"),
         props["status"].alias("status"),
         props["url"].alias("url"),
         props["net"].alias("net"),
-        utc_day_of_ms(props["time"]).alias("dt"),
+        utc_day_of_ms(time).alias("dt"),
     ]
 
 
@@ -137,10 +160,10 @@ def flatten_documents(parsed: DataFrame, keep: list[str] | None = None) -> DataF
     Repeated features stay; bad documents and documents without features give no rows.
     """
     keep = keep if keep is not None else ["path"]
-    exploded = parsed.where(F.col("valid")).select(
-        *keep, F.posexplode("features").alias("position", "_feature")
-    )
-    return exploded.select(
+    # A bad document has no features. Filtering after the explosion keeps Spark from parsing every
+    # document a second time for a filter before it.
+    exploded = parsed.select(*keep, F.posexplode_outer("features").alias("position", "_feature"))
+    return exploded.where(F.col("position").isNotNull()).select(
         *keep,
         F.col("position").cast("int").alias("position"),
         *feature_columns(F.col("_feature")),

@@ -32,17 +32,18 @@ CURATED_SCHEMA = T.StructType(
 CURATED_COLUMNS = [f.name for f in CURATED_SCHEMA.fields]
 DATA_COLUMNS = [c for c in CURATED_COLUMNS if c != "dt"]
 
-# The feature properties the jobs read; any other key in a document is ignored.
+# The feature properties the jobs read; any other key in a document is ignored. Whole numbers are
+# read as doubles, since JSON may write them as 100.0 or 1.7e12.
 PROPERTIES_TYPE = T.StructType(
     [
         T.StructField("mag", T.DoubleType()),
         T.StructField("place", T.StringType()),
-        T.StructField("time", T.LongType()),
-        T.StructField("updated", T.LongType()),
+        T.StructField("time", T.DoubleType()),
+        T.StructField("updated", T.DoubleType()),
         T.StructField("magType", T.StringType()),
         T.StructField("type", T.StringType()),
-        T.StructField("tsunami", T.IntegerType()),
-        T.StructField("sig", T.IntegerType()),
+        T.StructField("tsunami", T.DoubleType()),
+        T.StructField("sig", T.DoubleType()),
         T.StructField("alert", T.StringType()),
         T.StructField("status", T.StringType()),
         T.StructField("url", T.StringType()),
@@ -65,20 +66,30 @@ JSON_OPTIONS = {
     "allowNonNumericNumbers": "false",
 }
 
+# A landed document is parsed as the only element of an array under this key.
+WRAPPING_KEY = "landed_document"
+
+
+def _wrapped_document(document: T.DataType) -> T.StructType:
+    return T.StructType(
+        [
+            T.StructField(WRAPPING_KEY, T.ArrayType(document)),
+            T.StructField(CORRUPT_COLUMN, T.StringType()),
+        ]
+    )
+
+
 # A landed document parsed for its features; a wrongly typed field or broken syntax sets the
 # corrupt-record column.
-DOCUMENT_SCHEMA = T.StructType(
-    [
-        T.StructField("features", T.ArrayType(FEATURE_TYPE)),
-        T.StructField(CORRUPT_COLUMN, T.StringType()),
-    ]
-)
+DOCUMENT_SCHEMA = _wrapped_document(T.StructType([T.StructField("features", T.ArrayType(FEATURE_TYPE))]))
+# The same for a document of any type, where only broken syntax does.
+ANY_DOCUMENT_SCHEMA = _wrapped_document(T.StringType())
 # A string field takes any JSON value, so the kind of value is checked on the fields themselves.
 TEXT_PROPERTIES = ["place", "magType", "type", "alert", "status", "url", "net"]
 TEXT_FIELDS_SCHEMA = (
     "features array<struct<id: variant, properties: struct<"
     + ", ".join(f"{name}: variant" for name in TEXT_PROPERTIES)
-    + ">>>"
+    + f">>>, {CORRUPT_COLUMN} string"
 )
 # The fetch metadata of a document: when it was generated and the request it answered.
 METADATA_SCHEMA = T.StructType(

@@ -35,6 +35,14 @@ CASES = [
     (feature(mag="x"), "wrong_type", None),
     (feature(mag="NaN"), "wrong_type", None),
     (feature(time=9_000_000_000_000_000_000), "wrong_type", None),
+    ('{"features":[{"id":"a","properties":{"sig":100.0,"time":1.7e12}}]}', None, 1),
+    (feature(sig=1.5), "wrong_type", None),
+    (feature(sig=3_000_000_000), "wrong_type", None),
+    (feature(place="12", url="{x}", alert="true"), None, 1),
+    ('{"features":[{"id":"a","properties":{"pl\\u0061ce":5}}]}', "wrong_type", None),
+    ('{"features":[{"id":"a","id":"b","other":{"k":1,"k":2}}]}', None, 1),
+    ('{"features":[{"id":{"k":1,"k":2}}]}', "wrong_type", None),
+    ('{"features":[null]}', None, 1),
 ]
 
 
@@ -44,7 +52,27 @@ def test_reasons(spark):
     rows = {r.path: r for r in parsed.select("path", "valid", "reason", feature_count().alias("n")).collect()}
     found = [(c[0], rows[str(i)].reason, rows[str(i)].n if rows[str(i)].valid else None) for i, c in enumerate(CASES)]
     assert found == CASES
-    assert flatten_documents(parsed).count() == 2
+    assert flatten_documents(parsed).count() == sum(c[2] or 0 for c in CASES)
+
+
+def test_whole_numbers_in_any_notation(spark):
+    text = '{"features":[{"id":"a","properties":{"sig":100.0,"time":1.7e12,"updated":1700000000001}}]}'
+    docs = spark.createDataFrame([("p", text)], "path string, payload string")
+    row = flatten_documents(parse_documents(docs)).selectExpr(
+        "sig", "unix_millis(event_time) AS time", "unix_millis(updated_time) AS updated", "dt"
+    ).first()
+    assert tuple(row) == (100, 1_700_000_000_000, 1_700_000_000_001, "2023-11-14")
+
+
+def test_a_very_large_document_is_valid(spark):
+    """A document beyond the size that Spark's variant type can hold."""
+    pad = "x" * 900
+    one = f'{{"id":"ab12345678","properties":{{"mag":1.5,"time":0,"title":"{pad}"}}}}'
+    docs = spark.range(1).selectExpr(
+        "'p' AS path", f"concat('{{\"features\":[', array_join(array_repeat('{one}', 140001), ','), ']}}') AS payload"
+    )
+    row = parse_documents(docs).select("valid", feature_count().alias("n")).first()
+    assert tuple(row) == (True, 140_001)
 
 
 @pytest.mark.parametrize("name", ["rebuild_from_raw", "region_counts_from_raw", "touched_partitions"])
