@@ -22,6 +22,7 @@ from seismolake.llm import (
     sharding,
     simhash,
     substring_dedup,
+    token_alignment,
 )
 from seismolake.llm import token_counts as counting
 from seismolake.session import new_job_dir
@@ -125,3 +126,12 @@ def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint of every document and the group of near-duplicates it belongs to."""
     return simhash.near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text under two tokenizers: tokens, groups that end together, and how usual their links are."""
+    paths = [os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    docs = read_table(spark, folder, "documents")
+    aligned = token_alignment.align_texts(docs, token_alignment.TokenizerPair(*paths))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return token_alignment.with_pair_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))
