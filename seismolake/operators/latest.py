@@ -39,26 +39,3 @@ def latest_per_key(
     return df.groupBy(*keys).agg(F.max(packed).alias("_w")).select(
         *[F.col(f"_w._row.{c}").alias(c) for c in cols]
     )
-
-
-def losers_per_key(
-    df: DataFrame,
-    key: str,
-    order: Sequence[Column],
-    row_id: Sequence[str],
-) -> DataFrame:
-    """Every row that is not its key's winner, with the winner's ordering struct as ``_winner``.
-
-    ``row_id`` names the columns that identify a row; the winner is found as in
-    :func:`latest_per_key` and joined back on the key.
-    """
-    ordered = df.withColumn(
-        "_rank",
-        F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], F.struct(*row_id).alias("_id")),
-    )
-    winners = ordered.groupBy(key).agg(F.max("_rank").alias("_winner"))
-    return (
-        ordered.join(winners, key)
-        .where(F.col("_rank") != F.col("_winner"))
-        .drop("_rank")
-    )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from seismolake.functions.columns import epoch_ms_to_timestamp
 from seismolake.operators.flatten import feature_count, flatten_documents, parse_documents
 from seismolake.session import configure
+from seismolake.sources.json_fields import profile_fields
 from seismolake.sources.raw_zone import with_fetch_metadata
 from seismolake.sources.tables import read_table
 
@@ -127,6 +128,11 @@ def feature_counts(spark: SparkSession, folder: str) -> DataFrame:
     return document_validity(_docs(spark, folder))
 
 
+def feed_schema_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields and JSON types that the landed features really carry, to notice a drift of the format."""
+    return profile_fields(_docs(spark, folder))
+
+
 def quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Landed documents that cannot be curated, with the reason."""
     return bad_documents(_docs(spark, folder))

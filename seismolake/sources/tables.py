@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from seismolake.schemas import CURATED_COLUMNS, CURATED_SCHEMA
+from seismolake.schemas import CURATED_COLUMNS, CURATED_SCHEMA, DATA_COLUMNS
 
 # The curated table shows no day before this one, whatever the files hold.
 FIRST_VISIBLE_DAY = "2024-01-01"
@@ -91,3 +91,16 @@ def stage_table(rows: DataFrame, root: str) -> None:
 def read_days(spark: SparkSession, root: str, days: list[str]) -> DataFrame:
     """Stored rows of the given event days only; the ``isin`` on the partition column prunes the scan."""
     return read_curated(spark, root).where(F.col("dt").isin(days))
+
+
+def rewrite_days(spark: SparkSession, rows: DataFrame, root: str, days: list[str]) -> None:
+    """Make ``rows`` all that the given event days hold; other days keep their files.
+
+    Replacing the days present in ``rows`` leaves a day that lost every row as it was, so each such
+    day is then overwritten by nothing. Stopped in between, the same call can be made again.
+    """
+    written = Observation()
+    write_days(rows, root, written)
+    nothing = spark.createDataFrame([], CURATED_SCHEMA).select(*DATA_COLUMNS)
+    for day in sorted(set(days) - set(written.get["days"] or [])):
+        nothing.write.mode("overwrite").parquet(f"{root}/dt={day}")
