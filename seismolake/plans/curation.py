@@ -116,35 +116,38 @@ def curate_run(
     replace those of an earlier attempt with the same ``run_id``.
     """
     parsed = parse_documents(with_arrival(docs, arrival)).persist()
-    summary = RunSummary(run_id)
-    winners = batch_winners(require_keys(incoming_rows(parsed))).persist()
     try:
         found = parsed.agg(
             F.count_if(~F.col("valid")).alias("bad"),
             F.coalesce(F.sum(F.when(F.col("valid"), feature_count())), F.lit(0)).alias("features"),
         ).first()
-        summary.raw_features = int(found["features"])
         if found["bad"]:
             append_quarantine(parsed.where(~F.col("valid")), lake.quarantine, run_id)
+        return curate_rows(spark, incoming_rows(parsed), lake, run_id, int(found["features"]), key)
+    finally:
+        parsed.unpersist()
+
+
+def curate_rows(
+    spark: SparkSession, rows: DataFrame, lake: Lake, run_id: str, raw_features: int, key: str | None = None
+) -> RunSummary:
+    """Curate flattened feature rows as one batch into the lake's table and log the run.
+
+    ``rows`` holds the curated columns with ``path``, ``position`` and ``_arrival``, the struct that
+    orders rows of one version.
+    """
+    summary = RunSummary(run_id, raw_features)
+    winners = batch_winners(require_keys(rows)).persist()
+    try:
         per_day = winners.groupBy("dt").count().collect()
         if per_day:
             _merge_winners(spark, winners, per_day, lake, summary)
     finally:
         winners.unpersist()
-        parsed.unpersist()
-    append_run_record(
-        curate_record(
-            spark,
-            run_id,
-            summary.raw_features,
-            summary.deduped,
-            summary.rows_written,
-            summary.partitions,
-            key,
-        ),
-        lake.run_log,
-        run_id,
+    record = curate_record(
+        spark, run_id, summary.raw_features, summary.deduped, summary.rows_written, summary.partitions, key
     )
+    append_run_record(record, lake.run_log, run_id)
     return summary
 
 

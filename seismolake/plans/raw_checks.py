@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from seismolake.functions.columns import epoch_ms_to_timestamp
 from seismolake.operators.flatten import feature_count, flatten_documents, parse_documents
-from seismolake.session import configure
+from seismolake.session import configure, new_job_dir
 from seismolake.sources.json_fields import profile_fields
-from seismolake.sources.raw_zone import with_fetch_metadata
+from seismolake.sources.raw_zone import land_documents, scan_documents, with_fetch_metadata
 from seismolake.sources.tables import read_table
 
 
@@ -128,6 +128,20 @@ def feature_counts(spark: SparkSession, folder: str) -> DataFrame:
     return document_validity(_docs(spark, folder))
 
 
+def raw_zone_copy(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy the raw zone to a new place, one object per document, and take stock of the objects found there."""
+    root = new_job_dir(spark, "raw-copy")
+    land_documents(_docs(spark, folder), root)
+    return scan_documents(spark, root).select(
+        "path",
+        "source",
+        "ingest_dt",
+        "hour",
+        F.octet_length("payload").cast("bigint").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("sha256"),
+    )
+
+
 def feed_schema_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Fields and JSON types that the landed features really carry, to notice a drift of the format."""
     return profile_fields(_docs(spark, folder))
@@ -169,3 +183,14 @@ DUPLICATE_DOCUMENTS_SQL = """
 SELECT list_sort(list(path))[1] AS first_path, count(*) AS copies, list_sort(list(path)) AS paths
 FROM feed_docs GROUP BY payload HAVING count(*) >= 2
 """
+
+# Reference SQL (DuckDB dialect): what a copy of the raw zone has to hold.
+RAW_ZONE_COPY_SQL = """
+SELECT path,
+       CASE WHEN regexp_matches(path, '(^|/)source=[^/]*/') THEN regexp_extract(path, '(^|/)source=([^/]*)/', 2) END AS source,
+       CASE WHEN regexp_matches(path, '(^|/)dt=[^/]*/') THEN regexp_extract(path, '(^|/)dt=([^/]*)/', 2) END AS ingest_dt,
+       CASE WHEN regexp_matches(path, '(^|/)hour=[^/]*/') THEN regexp_extract(path, '(^|/)hour=([^/]*)/', 2) END AS hour,
+       CAST(strlen(payload) AS BIGINT) AS payload_bytes,
+       sha256(payload) AS sha256
+FROM feed_docs
+"""

@@ -7,7 +7,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["feed_revisions", "feed_docs", "notifications", "quakes", "run_log", "metric_samples"]
+TABLES = ["feed_revisions", "feed_docs", "notifications", "quakes", "run_log", "metric_samples", "feed_outages"]
 
 
 def norm(v):
