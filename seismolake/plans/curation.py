@@ -13,6 +13,7 @@ move between executors at the two key shuffles and the day rebalance of the writ
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -25,6 +26,7 @@ from seismolake.plans.analytics import daily_by_region, headline, most_recent
 from seismolake.schemas import CURATED_COLUMNS
 from seismolake.session import configure, new_job_dir
 from seismolake.schemas import QUARANTINE_SCHEMA, RUN_LOG_SCHEMA
+from seismolake.sources.objects import is_complete
 from seismolake.sources.run_records import (
     append_quarantine,
     append_run_record,
@@ -171,6 +173,7 @@ def curate_runs(
     arrival: list[str] | None = None,
     key: str | None = None,
     publish: bool = True,
+    reached: Callable[[str], None] = lambda moment: None,
 ) -> DataFrame:
     """Curate a sequence of runs into the lake's table, as if each ran after the previous one.
 
@@ -185,19 +188,22 @@ def curate_runs(
     the computation is skipped and only the publication repeats, so retrying the same sequence
     leaves the same table and one set of records. The records and documents are published as
     one batch named by the last part of ``stage``. With ``publish`` off the runs are only
-    staged. Returns the run records.
+    staged. ``reached`` is called at the moments ``staged``, ``table`` (published without its records)
+    and ``published``; if it raises, a later call takes up the work from there. Returns the run records.
     """
     rows_at, bad_at, records_at = f"{stage}/rows", f"{stage}/quarantine", f"{stage}/records"
-    records = read_run_table(spark, records_at, RUN_LOG_SCHEMA)
-    if records.isEmpty():
+    if not is_complete(records_at):
         _stage_runs(spark, docs, lake, rows_at, bad_at, records_at, order, arrival, key)
-        records = read_run_table(spark, records_at, RUN_LOG_SCHEMA)
+    records = read_run_table(spark, records_at, RUN_LOG_SCHEMA)
+    reached("staged")
     if not publish:
         return records
     batch = stage.rstrip("/").rsplit("/", 1)[-1]
     write_days(read_curated(spark, rows_at), lake.table)
+    reached("table")
     write_run_table(read_run_table(spark, bad_at, QUARANTINE_SCHEMA), lake.quarantine, batch)
     write_run_table(records, lake.run_log, batch)
+    reached("published")
     return records
 
 
@@ -215,7 +221,7 @@ def _stage_runs(spark, docs, lake, rows_at, bad_at, records_at, order, arrival,
         incoming = require_keys(flatten_documents(parsed, keep=["path", "_arrival", STEP]))
         days = sorted(r["dt"] for r in incoming.select("dt").distinct().collect())
         result = replay(read_days(spark, lake.table, days), incoming)
-        conform(result.written).write.mode("overwrite").partitionBy("dt").parquet(rows_at)
+        conform(result.written).hint("rebalance", "dt").write.mode("overwrite").partitionBy("dt").parquet(rows_at)
         runs.join(result.figures, STEP, "left").select(
             F.current_timestamp().alias("ts"),
             F.lit("curate_run").alias("event"),

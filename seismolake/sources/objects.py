@@ -82,3 +82,9 @@ def read_objects(spark: SparkSession, root: str, levels: int = 3) -> DataFrame:
     return starts.mapInArrow(read, "path string, modified long, content binary").select(
         "path", F.timestamp_micros("modified").alias("modified_time"), "content"
     )
+
+
+def is_complete(folder: str) -> bool:
+    """Whether the job that wrote a folder ran to its end; one that died may have left part of its files."""
+    store, path = FileSystem.from_uri(folder)
+    return store.get_file_info(f"{path}/_SUCCESS").type == FileType.File
