@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -14,7 +15,7 @@ from seismolake.llm.text_arrays import mix
 
 UNKNOWN = "und"
 BUCKETS = 1 << 16
-# Unicode ranges (first, end) of letters and the number of their script.
+# Unicode ranges (first, end) and the number of the script whose letters and marks they hold.
 SCRIPTS = (
     (0x41, 0x5B, 1),
     (0x61, 0x7B, 1),
@@ -53,8 +54,14 @@ for _low, _high, _script in SCRIPTS:
     _SCRIPT_OF[_low:_high] = _script
 OTHER_SCRIPT = 22
 N_SCRIPTS = 23
-for _code in range(0x250, 0x10000):
-    if not _SCRIPT_OF[_code] and chr(_code).isalpha():
+# Marks, such as vowel signs, belong to words but are no letters.
+_IS_MARK = np.zeros(0x10000, bool)
+for _code in range(0x10000):
+    _kind = unicodedata.category(chr(_code))[0]
+    _IS_MARK[_code] = _kind == "M"
+    if _kind not in "LM":
+        _SCRIPT_OF[_code] = 0
+    elif _kind == "L" and not _SCRIPT_OF[_code]:
         _SCRIPT_OF[_code] = OTHER_SCRIPT
 
 
@@ -67,11 +74,12 @@ class LanguageModel(NamedTuple):
 
 
 class Letters(NamedTuple):
-    """Words of several texts: first letter's place, script and text of each; triple of every letter."""
+    """Words of several texts: first sign's place, script, text and number of letters; triple of every sign."""
 
     begin: np.ndarray
     script: np.ndarray
     text: np.ndarray
+    size: np.ndarray
     triple: np.ndarray
 
 
@@ -90,7 +98,9 @@ def letters(texts: list[str]) -> Letters:
     # Lower case may lengthen a text, so its bounds are counted by its line breaks.
     breaks = np.array([t.count("\n") for t in texts]) + 1
     ends = np.flatnonzero(code == 10)[np.cumsum(breaks) - 1]
-    return Letters(opens, script[at[opens]], np.searchsorted(ends, at[opens]), triple.astype(np.int64))
+    letter = np.concatenate([[0], np.cumsum(~_IS_MARK[np.minimum(code[at], 0xFFFF)])])
+    size = np.diff(letter[np.append(opens, len(at))])
+    return Letters(opens, script[at[opens]], np.searchsorted(ends, at[opens]), size, triple.astype(np.int64))
 
 
 def learn_languages(docs: DataFrame, smoothing: float = 0.5) -> LanguageModel:
@@ -195,14 +205,14 @@ def label_languages(docs: DataFrame, model: LanguageModel, switch: float = 12.0)
         scores = np.add.reduceat(model.triples[found.triple], found.begin, axis=0)
         scores[~allowed[found.script]] -= 1000
         label = label_words(scores, bounds, switch)
-        size = np.diff(np.append(found.begin, len(found.triple)))
-        weight = np.bincount(found.text * count + label, size, n * count).reshape(n, count)
+        weight = np.bincount(found.text * count + label, found.size, n * count).reshape(n, count)
         best, total = weight.argmax(axis=1), weight.sum(axis=1)
         turns = np.flatnonzero((np.diff(label, prepend=-1) != 0) | (np.diff(found.text, prepend=-1) != 0))
         length = np.diff(np.append(turns, words))
         spans = [[] for _ in texts]
         for i, name, k in zip(found.text[turns].tolist(), names[label[turns]], length.tolist(), strict=True):
-            spans[i].append({"lang": name, "n_words": k})
+            if total[i]:
+                spans[i].append({"lang": name, "n_words": k})
         share = weight[np.arange(n), best] / np.maximum(total, 1)
         return names[np.where(total > 0, best, count)].tolist(), share.tolist(), spans
 

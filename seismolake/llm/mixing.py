@@ -58,7 +58,7 @@ def sampling_keys(docs: DataFrame, seed: int = 11) -> DataFrame:
     The key is exponential with the document's quality weight as its rate: taking documents by
     rising key draws them without replacement with chances in proportion to their weights.
     """
-    drawn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id")), 11)
+    drawn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text")), 11)
     uniform = (drawn + 0.5) * F.lit(2.0**-53)
     return (
         docs.withColumn("stratum", source_key(F.col("source")))
@@ -75,10 +75,13 @@ def mixing_plan(keyed: DataFrame) -> DataFrame:
     lies within it, so a source misses its target by half a document at most.
     """
     totals = source_targets(keyed.groupBy("stratum").agg(F.sum("size").alias("source_size")))
-    plan = totals.withColumn(
-        "epochs",
-        F.when(F.col("source_size") > 0, F.floor(F.try_divide("target", "source_size"))).otherwise(0),
-    ).withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size"))
+    # Written, the table has a known size, and Spark need not deal the documents by source to join it.
+    size = F.col("source_size")
+    epochs = F.when(size > 0, F.floor(F.try_divide("target", "source_size"))).otherwise(0)
+    plan = staged(
+        totals.withColumn("epochs", epochs).withColumn("rest", F.col("target") - F.col("epochs") * size),
+        "source-targets",
+    )
     piece = F.floor(SLICES * (1 - F.exp(-F.col("sampling_key") / 4)))
     running = running_total(
         keyed.withColumn("piece", piece), ["stratum"], "piece", ["sampling_key"], "size"
@@ -102,14 +105,14 @@ def mix_sizes(docs: DataFrame, seed: int = 11) -> DataFrame:
     """How many words the mix takes of each document.
 
     Returns ``doc_id``, ``size``, ``source_size``, ``target`` and ``taken``. A null text has no
-    words, null sources form one source, rows that share an id share their fate, and an empty
-    table gives no rows.
+    words, null sources form one source, rows equal in id and text share their fate, and an
+    empty table gives no rows.
     """
     keyed = staged(
         sampling_keys(docs.select("doc_id", "text", "source"), seed).drop("text", "source"),
         "mixing-keys",
     )
-    return keyed.join(mixing_plan(keyed), "stratum").select(
+    return keyed.join(staged(mixing_plan(keyed), "mixing-plan"), "stratum").select(
         "doc_id",
         "size",
         "source_size",

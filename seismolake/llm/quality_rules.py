@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from seismolake.llm.text_arrays import SPACE, Texts, parts, per_text, split_words, window_hashes
 
@@ -16,6 +17,8 @@ STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 SYMBOLS = b"#*$%&|<>"
 LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
+# Good labelled documents that a forest needs.
+LEAST_GOOD = 50
 REPEAT_WINDOW = 8
 
 _IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
@@ -162,7 +165,9 @@ def fit_forest(docs: DataFrame, labels: DataFrame, most_rows: int = 10_000, lose
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad). At most ``most_rows`` labelled
     documents are used, chosen by a hash of their id. The threshold is the path length that best
     tells bad documents from good ones while losing at most the share ``lose`` of the good ones.
-    Returns None if there are fewer than 50 good documents or no bad ones to learn from.
+    With fewer than ``LEAST_GOOD`` good ones the forest grows on as many documents of the corpus, and
+    those stand for the good ones. Without bad ones the threshold loses the share ``lose``.
+    Returns None only if no document with an id passes the fixed rules.
     """
     known = (
         labels.where("doc_id is not null and quality is not null")
@@ -171,6 +176,28 @@ def fit_forest(docs: DataFrame, labels: DataFrame, most_rows: int = 10_000, lose
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(most_rows)
     )
+    s, good = measured_statistics(docs, known)
+    x, bad, usual = rates(s), ~good, good
+    if good.sum() < LEAST_GOOD:
+        ids = docs.where("doc_id is not null").select("doc_id").distinct()
+        some = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows).withColumn("quality", F.lit(1))
+        others, _ = measured_statistics(docs, some)
+        x = np.concatenate([x, rates(others)])
+        bad = np.concatenate([bad, np.zeros(len(others), bool)])
+        usual = np.concatenate([good, np.ones(len(others), bool)])
+    if not usual.any():
+        return None
+    forest = grow_forest(x[usual])
+    length = path_lengths(forest, x)
+    cuts = np.quantile(length[usual], np.linspace(0, lose, 21))
+    if not bad.any():
+        return forest._replace(threshold=float(cuts[-1]))
+    caught = [(length[bad] < c).mean() - (length[usual] < c).mean() for c in cuts]
+    return forest._replace(threshold=float(cuts[int(np.argmax(caught))]))
+
+
+def measured_statistics(docs: DataFrame, known: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Statistics of the documents in ``known`` that pass the fixed rules, in a fixed order, and which are good."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -187,22 +214,12 @@ def fit_forest(docs: DataFrame, labels: DataFrame, most_rows: int = 10_000, lose
         .mapInArrow(measure, "quality int, s array<long>")
         .toArrow()
     )
-    if not rows.num_rows:
-        return None
-    s = np.array(rows.column("s").to_pylist())
+    s = np.array(rows.column("s").to_pylist(), np.int64).reshape(-1, len(STATISTICS) + 3)
     good = rows.column("quality").to_numpy() == 1
     usable = ~base_failed(s)
     s, good = s[usable], good[usable]
-    if good.sum() < 50 or good.all():
-        return None
-    order = np.lexsort(s.T)
-    s, good = s[order], good[order]
-    x = rates(s)
-    forest = grow_forest(x[good])
-    length = path_lengths(forest, x)
-    cuts = np.quantile(length[good], np.linspace(0, lose, 21))
-    caught = [(length[~good] < c).mean() - (length[good] < c).mean() for c in cuts]
-    return forest._replace(threshold=float(cuts[int(np.argmax(caught))]))
+    order = np.lexsort((good, *s.T))
+    return s[order], good[order]
 
 
 def judge_quality(docs: DataFrame, forest: Forest | None, keep: list[str]) -> DataFrame:
@@ -213,8 +230,10 @@ def judge_quality(docs: DataFrame, forest: Forest | None, keep: list[str]) -> Da
     has no words and fails. Without a forest the fixed rules alone decide.
     """
     held = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("kept_columns"), "text")
-    kind = held.schema["kept_columns"].dataType
-    fields = ", ".join(f"{n} long" for n in STATISTICS)
+    schema = T.StructType([held.schema["kept_columns"]])
+    for name in STATISTICS:
+        schema.add(name, T.LongType())
+    schema.add("base_failed", T.BooleanType()).add("kept", T.BooleanType())
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -228,5 +247,4 @@ def judge_quality(docs: DataFrame, forest: Forest | None, keep: list[str]) -> Da
                 names = ["kept_columns", *STATISTICS, "base_failed", "kept"]
                 yield pa.RecordBatch.from_arrays(columns, names)
 
-    schema = f"kept_columns {kind.simpleString()}, {fields}, base_failed boolean, kept boolean"
     return held.mapInArrow(judge, schema)
