@@ -27,14 +27,18 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near-duplicates keep the document with the smallest id.
 
-    Repeated rows become one. Different texts under one id are judged each for itself, and those
+    Rows equal in id and text become one. Different texts under one id are judged each for itself, and those
     that share the smallest id of a group all stay. A document without an id can't be named as a
     duplicate and stays.
     """
-    marked = docs.withColumn("_content", F.xxhash64("text"))
-    groups = simhash.near_duplicate_groups(marked, also=["_content"])
-    repeats = groups.where("doc_id <> component_id").select("doc_id", "_content")
-    return marked.join(repeats, ["doc_id", "_content"], "left_anti").select(*docs.columns).distinct()
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row")
+    marked = docs.select(row, "doc_id", F.xxhash64("text").alias("_content"))
+    groups = simhash.near_duplicate_groups(
+        docs.select("doc_id", "text", F.xxhash64("text").alias("_content")), also=["_content"]
+    )
+    key = ["doc_id", "_content"]
+    repeats = groups.where("doc_id <> component_id").select(*key)
+    return marked.join(repeats, key, "left_anti").dropDuplicates(key).select("_row.*")
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
