@@ -33,3 +33,14 @@ def test_whole_run_on_odd_rows(spark, data_dir):
     for _, stage in corpus_pipeline.STAGES:
         docs = staged(stage(spark, docs, f"{data_dir}/sf0.001"), "odd")
     assert docs.count() > 0
+
+
+def test_columns_of_any_name_and_type_pass(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").selectExpr(
+        "*", "1 AS `crawl date`", "2 AS `a.b`", "map('k', 1) AS size", "lang AS _content"
+    )
+    columns = docs.columns
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = staged(stage(spark, docs, f"{data_dir}/sf0.001"), "columns")
+        assert docs.columns == columns
+    assert docs.where("`a.b` = 2 AND size['k'] = 1 AND `crawl date` = 1").count() == docs.count() > 0
