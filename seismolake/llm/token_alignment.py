@@ -31,7 +31,9 @@ UNIT_BORDER = re.compile(r" (?<=\S )(?=\S)")
 # Fragments joined by one call.
 FAN_IN = 16
 # Units kept with their groups before a task starts its list anew.
-KNOWN_UNITS = 300_000
+KNOWN_UNITS = 150_000
+# Distinct pairs that every task may hold, at about 60 bytes each.
+MOST_BROADCAST = 1_000_000
 
 FRAGMENT_SCHEMA = (
     "exact boolean, shared boolean, head_a array<int>, head_b array<int>, tail_a array<int>, tail_b array<int>, "
@@ -348,7 +350,7 @@ def align_texts(docs: DataFrame, tokenizers: TokenizerPair, part_chars: int = 10
     def whole_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(tokenizers)
         for batch in batches:
-            for row, texts in text_runs(batch.column("text").to_pylist()):
+            for row, texts in text_runs(batch.column("text").to_pylist(), 1_000_000):
                 units = [UNIT_BORDER.split(t) if t else [] for t in texts]
                 numbers = aligner.number(list(chain.from_iterable(units)))
                 borders = np.cumsum([0] + [len(u) for u in units]).tolist()
@@ -414,23 +416,27 @@ def align_texts(docs: DataFrame, tokenizers: TokenizerPair, part_chars: int = 10
     return every.select("doc_id", "n_a", "n_b", "n_groups", "groups", "links")
 
 
-def with_pair_counts(aligned: DataFrame) -> DataFrame:
+def with_pair_counts(aligned: DataFrame, most_broadcast: int = MOST_BROADCAST) -> DataFrame:
     """Compare every link with how often its pair is linked in the whole corpus.
 
     Replaces ``links`` by ``n_links``, ``n_best`` (links whose pair is, for its B token, the most
     frequent of the corpus, ties included) and ``count_sum`` (the pairs' counts, summed over the
     links). Other columns stay. An empty table gives no rows.
+
+    The corpus has far fewer distinct pairs than links. Up to ``most_broadcast`` of them are sent to
+    all tasks, so that the links stay where they are; more are joined by a shuffle.
     """
     rows = staged(aligned.withColumn("_row", F.monotonically_increasing_id()), "alignments")
     links = rows.select("_row", F.explode("links").alias("link")).select("_row", "link.pair", "link.n")
     counts = links.groupBy("pair").agg(F.sum("n").alias("count"))
     token_b = F.col("pair").bitwiseAND(2**32 - 1)
     highest = counts.groupBy(token_b.alias("b")).agg(F.max("count").alias("highest"))
-    # Written, the table has a known size, and Spark sends it to all tasks only if it is small.
     rated = staged(
         counts.withColumn("b", token_b).join(highest, "b").select("pair", "count", (F.col("count") == F.col("highest")).alias("best")),
         "pair-counts",
     )
+    if rated.count() <= most_broadcast:
+        rated = F.broadcast(rated)
     sums = (
         links.join(rated, "pair")
         .groupBy("_row")

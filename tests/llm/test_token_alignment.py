@@ -62,7 +62,7 @@ def test_groups_and_counts(spark, pair, part_chars):
          sum(corpus[k] == highest[k[1]] for k in links), sum(corpus[k] for k in links))
         for i, n_a, n_b, groups, links in want
     )
-    found = with_pair_counts(align_texts(docs, pair, part_chars))
+    found = with_pair_counts(align_texts(docs, pair, part_chars), most_broadcast=part_chars)
     assert Counter(map(tuple, found.collect())) == sums
 
 
