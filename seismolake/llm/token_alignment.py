@@ -31,7 +31,7 @@ UNIT_BORDER = re.compile(r" (?<=\S )(?=\S)")
 # Fragments joined by one call.
 FAN_IN = 16
 # Units kept with their groups before a task starts its list anew.
-KNOWN_UNITS = 150_000
+KNOWN_UNITS = 220_000
 # Distinct pairs that every task may hold, at about 60 bytes each.
 MOST_BROADCAST = 1_000_000
 
