@@ -7,10 +7,12 @@ the map side, so an event with a very long history does not put its rows in one
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seismolake.functions.columns import epoch_ms_to_timestamp, utc_day_of_ms
+from seismolake.functions.columns import epoch_ms_to_timestamp, region_of, utc_day_of_ms
 from seismolake.operators.flatten import feature_columns
 from seismolake.operators.latest import latest_per_key, version_order
 from seismolake.schemas import CURATED_COLUMNS
@@ -132,6 +134,36 @@ def late_share(log: DataFrame) -> DataFrame:
     )
 
 
+def frequency_by_region(rows: DataFrame) -> DataFrame:
+    """Per region the magnitude of completeness, the events from there on and their b-value.
+
+    Magnitudes are counted in bins of 0.1. A catalogue is taken as complete from its fullest bin on
+    (the greater one on a tie); the b-value is the maximum-likelihood estimate over these events,
+    corrected by half a bin. Deleted events, other types than earthquakes, and rows without a day or
+    a finite magnitude are left out. Rows are counted per region and bin before anything is compared,
+    so a region's size doesn't matter.
+    """
+    mag = F.col("mag")
+    finite = mag.isNotNull() & ~F.isnan(mag) & (F.abs(mag) != F.lit(float("inf")))
+    kept = (F.col("type") == "earthquake") & F.col("dt").isNotNull() & ~F.col("status").eqNullSafe("deleted")
+    bins = (
+        rows.where(kept & finite)
+        .groupBy(region_of("place").alias("region"), F.round("mag", 1).alias("m"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    fullest = F.max(F.struct("n", "m")).over(Window.partitionBy("region"))
+    mean = F.sum(F.col("m") * F.col("n")) / F.sum("n")
+    return (
+        bins.withColumn("completeness", fullest["m"])
+        .where(F.col("m") >= F.col("completeness"))
+        .groupBy("region", "completeness")
+        .agg(
+            F.sum("n").alias("events"),
+            (F.lit(math.log10(math.e)) / (mean - F.col("completeness") + 0.05)).alias("b_value"),
+        )
+    )
+
+
 def windows_of_events(log: DataFrame) -> DataFrame:
     """Each event with every hourly extraction window [h - 65 min, h) holding its time."""
     t = F.col("feature.properties.time")
@@ -229,6 +261,11 @@ def unfetched_revisions(spark: SparkSession, folder: str) -> DataFrame:
     return never_delivered(_log(spark, folder))
 
 
+def magnitude_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Completeness magnitude and b-value of each region, from the current row of every event."""
+    return frequency_by_region(current_rows(_log(spark, folder)))
+
+
 # Reference SQL (DuckDB dialect, tables as views under their names).
 
 _FLAT = """
@@ -340,3 +377,16 @@ d AS (
 SELECT r.event_id, r.published_time, make_timestamptz(r.t * 1000) AS event_time
 FROM r ANTI JOIN d USING (event_id, published_time)
 """
+
+MAGNITUDE_FREQUENCY_SQL = f"""
+WITH bins AS (
+  SELECT nullif(regexp_extract(place, '[^,]+$'), '') AS region,
+         round(CAST(CAST(mag AS VARCHAR) AS DECIMAL(38, 18)), 1)::DOUBLE AS m, count(*) AS n
+  FROM ({LATEST_REVISIONS_SQL})
+  WHERE "type" = 'earthquake' AND isfinite(mag) AND dt IS NOT NULL AND status IS DISTINCT FROM 'deleted'
+  GROUP BY 1, 2),
+c AS (SELECT *, first_value(m) OVER (PARTITION BY region ORDER BY n DESC, m DESC) AS completeness FROM bins)
+SELECT region, completeness, sum(n)::BIGINT AS events,
+       log10(exp(1)) / (sum(m * n) / sum(n) - completeness + 0.05) AS b_value
+FROM c WHERE m >= completeness GROUP BY region, completeness
+"""
