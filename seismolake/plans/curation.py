@@ -25,7 +25,7 @@ from seismolake.operators.upsert import batch_winners, merge, merge_losers, with
 from seismolake.plans.analytics import daily_by_region, headline, most_recent
 from seismolake.schemas import CURATED_COLUMNS
 from seismolake.session import configure, new_job_dir
-from seismolake.schemas import QUARANTINE_SCHEMA, RUN_LOG_SCHEMA
+from seismolake.schemas import CHANGE_SCHEMA, QUARANTINE_SCHEMA, RUN_LOG_SCHEMA
 from seismolake.sources.objects import is_complete
 from seismolake.sources.run_records import (
     append_quarantine,
@@ -63,6 +63,10 @@ class Lake:
     def run_log(self) -> str:
         return f"{self.root}/run_log"
 
+    @property
+    def changes(self) -> str:
+        return f"{self.root}/changes"
+
     @property
     def dead_letters(self) -> str:
         return f"{self.root}/dead_letters"
@@ -174,6 +178,7 @@ def curate_runs(
     key: str | None = None,
     publish: bool = True,
     reached: Callable[[str], None] = lambda moment: None,
+    changes: bool = False,
 ) -> DataFrame:
     """Curate a sequence of runs into the lake's table, as if each ran after the previous one.
 
@@ -188,12 +193,14 @@ def curate_runs(
     the computation is skipped and only the publication repeats, so retrying the same sequence
     leaves the same table and one set of records. The records and documents are published as
     one batch named by the last part of ``stage``. With ``publish`` off the runs are only
-    staged. ``reached`` is called at the moments ``staged``, ``table`` (published without its records)
+    staged. With ``changes`` on, what each run changed in the table is published too, in a folder of
+    its own per run (see :func:`read_changes`). ``reached`` is called at the moments ``staged``, ``table`` (published without its records)
     and ``published``; if it raises, a later call takes up the work from there. Returns the run records.
     """
     rows_at, bad_at, records_at = f"{stage}/rows", f"{stage}/quarantine", f"{stage}/records"
+    changes_at = f"{stage}/changes" if changes else None
     if not is_complete(records_at):
-        _stage_runs(spark, docs, lake, rows_at, bad_at, records_at, order, arrival, key)
+        _stage_runs(spark, docs, lake, rows_at, bad_at, records_at, order, arrival, key, changes_at)
     records = read_run_table(spark, records_at, RUN_LOG_SCHEMA)
     reached("staged")
     if not publish:
@@ -201,13 +208,36 @@ def curate_runs(
     batch = stage.rstrip("/").rsplit("/", 1)[-1]
     write_days(read_curated(spark, rows_at), lake.table)
     reached("table")
+    if changes_at:
+        write_changes(read_run_table(spark, changes_at, CHANGE_SCHEMA), lake.changes)
     write_run_table(read_run_table(spark, bad_at, QUARANTINE_SCHEMA), lake.quarantine, batch)
     write_run_table(records, lake.run_log, batch)
     reached("published")
     return records
 
 
-def _stage_runs(spark, docs, lake, rows_at, bad_at, records_at, order, arrival, key) -> None:
+def write_changes(changes: DataFrame, root: str) -> None:
+    """Publish the changes of each run under ``run_id=<run>``, replacing what was there of these runs."""
+    (
+        changes.hint("rebalance", "run_id")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("run_id")
+        .parquet(root)
+    )
+
+
+def read_changes(spark: SparkSession, lake: Lake) -> DataFrame:
+    """What the runs changed in the lake's table: ``run_id``, ``change`` and the row afterwards.
+
+    There is one row per run, event and day whose stored rows differ after the run; a delete has only
+    event_id and dt. To follow the table, take the runs in order: remove all rows of each changed event
+    and day, then add the rows of inserts and updates. A filter on ``run_id`` reads these runs only.
+    """
+    return read_run_table(spark, lake.changes, CHANGE_SCHEMA)
+
+
+def _stage_runs(spark, docs, lake, rows_at, bad_at, records_at, order, arrival, key, changes_at) -> None:
     staged = with_arrival(docs, arrival).withColumn(STEP, step_column(order))
     parsed = parse_documents(staged).persist()
     try:
@@ -222,6 +252,9 @@ def _stage_runs(spark, docs, lake, rows_at, bad_at, records_at, order, arrival,
         days = sorted(r["dt"] for r in incoming.select("dt").distinct().collect())
         result = replay(read_days(spark, lake.table, days), incoming)
         conform(result.written).hint("rebalance", "dt").write.mode("overwrite").partitionBy("dt").parquet(rows_at)
+        if changes_at:
+            named = result.changes.join(runs.select(STEP, "run_id"), STEP)
+            named.select(*CHANGE_SCHEMA.fieldNames()).write.mode("overwrite").parquet(changes_at)
         runs.join(result.figures, STEP, "left").select(
             F.current_timestamp().alias("ts"),
             F.lit("curate_run").alias("event"),
@@ -376,3 +409,12 @@ def daily_curate_batches(spark: SparkSession, folder: str) -> DataFrame:
         order=["ingest_dt"],
     )
     return read_curated(spark, lake.table)
+
+
+def curate_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """What each landing day's curation run changed in the stored table, for copies that follow it."""
+    docs, stored = _inputs(spark, folder)
+    lake = new_lake(spark, stored, "change-feed")
+    runs = docs.withColumn("run_id", F.col("ingest_dt"))
+    curate_runs(spark, runs, lake, f"{lake.root}/stage/days", order=["ingest_dt"], changes=True)
+    return read_changes(spark, lake).withColumnRenamed("run_id", "ingest_dt")

@@ -30,6 +30,10 @@ CURATED_SCHEMA = T.StructType(
     ]
 )
 CURATED_COLUMNS = [f.name for f in CURATED_SCHEMA.fields]
+# What a curation run changed in the curated table.
+CHANGE_SCHEMA = T.StructType(
+    [T.StructField("run_id", T.StringType()), T.StructField("change", T.StringType()), *CURATED_SCHEMA.fields]
+)
 DATA_COLUMNS = [c for c in CURATED_COLUMNS if c != "dt"]
 
 # The feature properties the jobs read; any other key in a document is ignored. Whole numbers are

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
 from helpers import multiset
-from seismolake.plans.curation import curate_run, curate_runs, new_lake
-from seismolake.schemas import CURATED_SCHEMA, RAW_DOC_SCHEMA
+from seismolake.plans.curation import curate_run, curate_runs, new_lake, read_changes
+from seismolake.schemas import CURATED_COLUMNS, CURATED_SCHEMA, RAW_DOC_SCHEMA
 from seismolake.sources.run_records import read_quarantine, read_run_log
 from seismolake.sources.tables import read_curated
 
@@ -63,6 +64,7 @@ def _runs():
         [_feature("e9", 1, 3, None, 9.0), _feature("e1", 1, 0, 250, 1.3)],
         [_feature("e1", 0, 5, 400, 1.4), _feature("e1", 1, 0, 100, 1.25)],
         [],
+        [_feature("e1", 1, 1, 500, 1.5), _feature("e10", 0, 6, 20, 2.0)],  # e1 leaves day 0 for good
     ]
 
 
@@ -110,3 +112,36 @@ def test_retried_replay_publishes_the_same_result(spark):
     assert multiset(read_curated(spark, lake.table).collect()) == before
     assert read_run_log(spark, lake.run_log).count() == len(_runs())
     assert read_quarantine(spark, lake.quarantine).count() == 1
+
+
+def _rows_by_pair(rows):
+    pairs = defaultdict(Counter)
+    for r in rows:
+        pairs[r["event_id"], r["dt"]] += multiset([[r[c] for c in CURATED_COLUMNS]])
+    return pairs
+
+
+def test_changes_lead_from_each_run_to_the_next(spark):
+    """The published changes equal the differences between the tables before and after every run."""
+    docs = _docs(spark)
+    lake = new_lake(spark, _stored(spark), "test-changes-one-by-one")
+    before, want = _rows_by_pair(read_curated(spark, lake.table).collect()), Counter()
+    for r in docs.orderBy("path").collect():
+        curate_run(spark, docs.where(F.col("path") == r.path), lake, r.path)
+        after = _rows_by_pair(read_curated(spark, lake.table).collect())
+        for pair in before.keys() | after.keys():
+            old, new = before.get(pair), after.get(pair)
+            if old != new:
+                change = "insert" if old is None else "delete" if new is None else "update"
+                row = next(iter(new)) if new else (pair[0], *[None] * (len(CURATED_COLUMNS) - 2), pair[1])
+                want[r.path, change, *row] += 1
+        before = after
+
+    replayed = new_lake(spark, _stored(spark), "test-changes")
+    for _ in range(2):
+        curate_runs(spark, docs, replayed, f"{replayed.root}/stage/a", order=["path"], changes=True)
+        assert multiset(read_changes(spark, replayed).collect()) == want
+    assert {c[1] for c in want} == {"insert", "update", "delete"}
+    # A new attempt at runs already applied changes nothing, and keeps what they had changed.
+    curate_runs(spark, docs.where("path = 'raw/doc-09.geojson'"), replayed, f"{replayed.root}/stage/b", ["path"], changes=True)
+    assert multiset(read_changes(spark, replayed).collect()) == want
