@@ -14,6 +14,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from helpers import multiset
+from seismolake.operators.replay import STEP, changing_runs
 from seismolake.plans.curation import curate_run, curate_runs, new_lake, read_changes
 from seismolake.schemas import CURATED_COLUMNS, CURATED_SCHEMA, RAW_DOC_SCHEMA
 from seismolake.sources.run_records import read_quarantine, read_run_log
@@ -145,3 +146,21 @@ def test_changes_lead_from_each_run_to_the_next(spark):
     # A new attempt at runs already applied changes nothing, and keeps what they had changed.
     curate_runs(spark, docs.where("path = 'raw/doc-09.geojson'"), replayed, f"{replayed.root}/stage/b", ["path"], changes=True)
     assert multiset(read_changes(spark, replayed).collect()) == want
+
+
+def test_moved_event_sees_only_runs_that_can_change_it(spark):
+    """However many runs touch an event's two days, only its own and the first to merge the days matter."""
+    rows = _stored(spark).where("event_id = 'e8'")
+    step = "struct(1 AS run, CAST(id AS INT) AS k0) AS _step"
+    own = rows.limit(1).selectExpr("*", "struct(1 AS run, 50 AS k0) AS _step")
+    for runs in (100, 1000):
+        days = spark.range(runs).selectExpr(step, "explode(array('2026-03-06', '2026-03-07')) AS dt")
+        seen = changing_runs(rows, own, days, None).select(f"{STEP}.k0", "dt").collect()
+        assert sorted(r.k0 for r in seen) == [0, 0, 50, 50, 51, 51]
+
+
+def test_staged_features_hold_no_text_of_good_documents(spark):
+    lake = new_lake(spark, _stored(spark), "test-staged")
+    curate_runs(spark, _docs(spark), lake, f"{lake.root}/stage/a", order=["path"])
+    staged = spark.read.parquet(f"{lake.root}/stage/a/features")
+    assert [r.path for r in staged.where("payload IS NOT NULL").collect()] == ["raw/doc-04.geojson"]
