@@ -36,6 +36,14 @@ def test_objects_keep_names_and_bytes(spark, tmp_path):
     assert scan_documents(spark, f"{tmp_path}/nothing").count() == 0
 
 
+def test_objects_of_one_day_are_read_by_several_tasks(spark, tmp_path):
+    keys = spark.range(40).selectExpr("concat('raw/source=q/dt=2026-03-01/hour=07/', id) AS path", "'{}' AS payload")
+    land_documents(keys, f"{tmp_path}/day")
+    found = scan_documents(spark, f"{tmp_path}/day").select("path", F.spark_partition_id().alias("task")).collect()
+    assert len({r.path for r in found}) == len(found) == 40
+    assert len({r.task for r in found}) > 1
+
+
 def test_keys_stay_below_the_root(spark, tmp_path):
     docs = spark.createDataFrame([("../x", b"")], "path string, content binary")
     with pytest.raises(Exception, match="leads out"):
