@@ -12,9 +12,10 @@ import json
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from helpers import multiset
-from seismolake.operators.replay import STEP, changing_runs
+from seismolake.operators.replay import STEP, changing_runs, replay_events
 from seismolake.plans.curation import curate_run, curate_runs, new_lake, read_changes
 from seismolake.schemas import CURATED_COLUMNS, CURATED_SCHEMA, RAW_DOC_SCHEMA
 from seismolake.sources.run_records import read_quarantine, read_run_log
@@ -159,6 +160,22 @@ def test_moved_event_sees_only_runs_that_can_change_it(spark):
         assert sorted(r.k0 for r in seen) == [0, 0, 50, 50, 51, 51]
 
 
+def test_moved_events_are_replayed_by_several_tasks(spark):
+    """They are few bytes but much work, so their size must not decide how many tasks share it."""
+    one = _stored(spark).where("event_id = 'e8'").limit(1).drop("event_id")
+    rows = spark.range(40).selectExpr("concat('e', id) AS event_id").crossJoin(one).selectExpr(
+        "'s' AS kind", "struct(0 AS run, CAST(NULL AS INT) AS k0) AS _step", *CURATED_COLUMNS, "false AS _emptied"
+    )
+    schema = StructType(
+        [StructField("kind", StringType()), StructField(STEP, rows.schema[STEP].dataType), StructField("_n", LongType())]
+        + CURATED_SCHEMA.fields
+    )
+    replayed = replay_events(rows, schema).where("kind = 'f'").select("event_id", F.spark_partition_id().alias("task"))
+    found = replayed.collect()
+    assert len({r.event_id for r in found}) == len(found) == 40
+    assert len({r.task for r in found}) > 1
+
+
 def test_staged_features_hold_no_text_of_good_documents(spark):
     lake = new_lake(spark, _stored(spark), "test-staged")
     curate_runs(spark, _docs(spark), lake, f"{lake.root}/stage/a", order=["path"])
