@@ -19,7 +19,7 @@ from seismolake.operators.replay import STEP, changing_runs, replay_events
 from seismolake.plans.curation import curate_run, curate_runs, new_lake, read_changes
 from seismolake.schemas import CURATED_COLUMNS, CURATED_SCHEMA, RAW_DOC_SCHEMA
 from seismolake.sources.run_records import read_quarantine, read_run_log
-from seismolake.sources.tables import read_curated
+from seismolake.sources.tables import read_curated, write_days
 
 UTC = dt.timezone.utc
 DAY0 = dt.datetime(2026, 3, 1, tzinfo=UTC)
@@ -176,6 +176,14 @@ def test_moved_events_are_replayed_by_several_tasks(spark):
     assert len({r.task for r in found}) > 1
 
 
+def test_days_published_file_by_file_keep_their_rows(spark, tmp_path):
+    stored = _stored(spark)
+    staged, table = f"{tmp_path}/staged", f"{tmp_path}/table"
+    write_days(stored, staged)
+    write_days(read_curated(spark, staged), table, by_day=True)
+    assert multiset(read_curated(spark, table).collect()) == multiset(read_curated(spark, staged).collect())
+
+
 def test_staged_features_hold_no_text_of_good_documents(spark):
     lake = new_lake(spark, _stored(spark), "test-staged")
     curate_runs(spark, _docs(spark), lake, f"{lake.root}/stage/a", order=["path"])
