@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from helpers import multiset
-from seismolake.operators.replay import STEP, changing_runs, replay_events
+from seismolake.operators.replay import STEP, changing_runs, replay, replay_events
 from seismolake.plans.curation import curate_run, curate_runs, new_lake, read_changes
 from seismolake.schemas import CURATED_COLUMNS, CURATED_SCHEMA, RAW_DOC_SCHEMA
 from seismolake.sources.run_records import read_quarantine, read_run_log
@@ -176,6 +176,18 @@ def test_moved_events_are_replayed_by_several_tasks(spark):
     assert len({r.task for r in found}) > 1
 
 
+def test_replay_holds_no_rows_in_memory(spark, tmp_path):
+    """There is a row per event of the touched days, so their number grows with the table."""
+    stored = _stored(spark)
+    stored.where("event_id = 'e1'").selectExpr(
+        "*", "struct(1 AS run, 0 AS k0) AS _step", "struct(0 AS n) AS _arrival", "'doc' AS path", "0 AS position"
+    ).write.parquet(f"{tmp_path}/incoming")
+    held = spark.sparkContext._jsc.getPersistentRDDs().size()
+    result = replay(stored, spark.read.parquet(f"{tmp_path}/incoming"), f"{tmp_path}/replay")
+    assert multiset(result.table.collect()) == multiset(stored.collect())
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == held
+
+
 def test_days_published_file_by_file_keep_their_rows(spark, tmp_path):
     stored = _stored(spark)
     staged, table = f"{tmp_path}/staged", f"{tmp_path}/table"
