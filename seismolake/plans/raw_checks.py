@@ -89,10 +89,11 @@ def missing_hours(docs: DataFrame, first: str | None = None, last: str | None =
 
 def fetch_windows(docs: DataFrame) -> DataFrame:
     """Valid documents with their fetch (generated) and request window; others are skipped."""
-    parsed = parse_documents(docs)
-    return with_fetch_metadata(parsed.where(F.col("valid"))).where(
-        F.col("starttime").isNotNull() & F.col("endtime").isNotNull()
-    )
+    read = with_fetch_metadata(parse_documents(docs))
+    answers = F.col("valid") & F.col("starttime").isNotNull() & F.col("endtime").isNotNull()
+    # Spark would run a filter before the parse, and so parse every document again for each part of it.
+    # An explosion of nothing drops the same rows and stays behind the parse.
+    return read.withColumn("_kept", F.explode(F.when(answers, F.array(F.lit(True))))).drop("_kept")
 
 
 def refetches(docs: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 from collections import defaultdict
 
@@ -79,3 +80,28 @@ def test_missing_features_equals_plain_reconciliation(spark, data_dir):
                 want.append((_instant(end), at, event))
     got = missing_features(spark, folder).collect()
     assert multiset(got) == multiset(want)
+
+
+def test_fetch_windows_parse_a_document_once(spark):
+    def landed(start, **document):
+        url = f"https://x.org/query?starttime={start}&endtime=9"
+        return json.dumps({"metadata": {"generated": 7, "url": url}, **document})
+
+    # Documents made up for the test; only the first two answer a window.
+    payloads = [
+        landed(1, features=[{"id": "a"}, {"id": None}, {"id": "a"}]),
+        landed(2),
+        landed("none", features=[]),
+        landed(3, features=5),
+        landed(4) + "}",
+        '{"features":[]}',
+        "",
+        None,
+    ]
+    docs = spark.createDataFrame([(str(i), p) for i, p in enumerate(payloads)], "path string, payload string")
+    found = fetch_windows(docs.unionAll(docs))
+    rows = found.select("path", "generated", "starttime", "endtime", "features.id").collect()
+    assert multiset(rows) == multiset([("0", 7, 1, 9, ["a", None, "a"]), ("1", 7, 2, 9, None)] * 2)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "from_json" in plan
+    assert not [line for line in plan.splitlines() if "Filter" in line and "from_json" in line]
