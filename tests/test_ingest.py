@@ -10,7 +10,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from helpers import multiset
-from seismolake.plans.ingest import gap_backfill, missing_features
+from seismolake.plans.ingest import HOUR_MS, feed_answer, gap_backfill, missing_features
 from seismolake.plans.raw_checks import fetch_windows, missing_hours
 from seismolake.sources.tables import read_table
 
@@ -105,3 +105,27 @@ def test_fetch_windows_parse_a_document_once(spark):
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert "from_json" in plan
     assert not [line for line in plan.splitlines() if "Filter" in line and "from_json" in line]
+
+
+def test_feed_answer_reads_each_revision_once(spark):
+    # Revisions made up for the test: event, hour of its publication and hour of its time.
+    revisions = [
+        ("kept", 1.5, 1.2), ("kept", 1.5, 1.2), ("kept", 9.0, 1.2),
+        ("moved", 1.3, 1.1), ("moved", 1.9, 5.0),
+        ("untimed", 1.3, 1.1), ("untimed", 1.8, None),
+        ("back", 1.3, 1.1), ("back", 1.4, 5.0), ("back", 2.0, 1.0),
+        ("late", 2.1, 1.5), ("edge", 1.9, 2.0), ("", 1.9, 1.9), (None, 1.5, 1.5),
+    ]
+    log = spark.createDataFrame(revisions, "event_id string, p double, t double").selectExpr(
+        "event_id",
+        f"timestamp_millis(cast(p * {HOUR_MS} as long)) AS published_time",
+        f"named_struct('id', event_id, 'properties', named_struct('time', cast(t * {HOUR_MS} as long))) AS feature",
+    )
+    windows = spark.range(2, 4).selectExpr(
+        "id AS name", f"(id - 1) * {HOUR_MS} AS start_ms", f"id * {HOUR_MS} AS end_ms", f"timestamp_millis(id * {HOUR_MS}) AS as_of"
+    )
+    answer = feed_answer(windows.unionAll(windows), log, ["name"])
+    rows = answer.select("name", "event_id", F.unix_millis("published_time") / HOUR_MS, "feature.id").collect()
+    assert multiset(rows) == multiset([(2, "kept", 1.5, "kept"), (2, "back", 2.0, "back"), (2, "", 1.9, ""), (3, "edge", 1.9, "edge")])
+    # One join, with the windows: an event's revisions are never paired with each other.
+    assert answer._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
