Shuffle the rebuilt rows of stored_vs_rebuilt once instead of twice

Symptom: stored_vs_rebuilt shuffled every rebuilt row twice before comparing it with the stored one.
Evidence: latest_per_key read the key back from inside the winning row, so Spark no longer knew that rows lay by key and shuffled them by event again; a row's arrival and position were also sent twice, and each event's stored rows were gathered in a list.
Fix: latest_per_key returns the key it grouped by and sends columns that it orders by only once; each side keeps its number of rows and its greatest row, which decide the comparison because a rebuild has one row per event.
Effect: at 1 GB of input CPU 345 -> 300 s, shuffle 1.09 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 210 -> 214 MB; at 6 GB of input CPU 926 -> 910 s, shuffle 6.52 -> 3.96 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 1.95 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 419 -> 419 MB; with hot keys, at 1 GB of input CPU 302 -> 360 s, shuffle 1.09 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 210 -> 214 MB.

@@ -22,20 +22,25 @@ def version_order(version: str) -> list[Column]:
 def latest_per_key(
     df: DataFrame,
     key: str | Sequence[str],
-    order: Sequence[Column],
+    order: Sequence[Column | str],
     columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Keep, per key, the whole row whose ``order`` tuple is greatest.
 
     Fields are never mixed across rows. Rows equal in every ordering column are broken by the
-    row's own values, so the result is deterministic; rows equal in everything are one.
+    row's own values, so the result is deterministic; rows equal in everything are one. The result
+    stays dealt by the key, so that joining or grouping it by the key again needs no shuffle. A column
+    that ``order`` gives by its name is sent through the reduction once, not also as part of the row.
     """
     keys = [key] if isinstance(key, str) else list(key)
     cols = list(columns) if columns is not None else df.columns
+    named = {o: f"_o{i}" for i, o in enumerate(order) if isinstance(o, str)}
     packed = F.struct(
-        *[o.alias(f"_o{i}") for i, o in enumerate(order)],
-        F.struct(*[F.col(c) for c in cols]).alias("_row"),
-    )
-    return df.groupBy(*keys).agg(F.max(packed).alias("_w")).select(
-        *[F.col(f"_w._row.{c}").alias(c) for c in cols]
+        *[(F.col(o) if isinstance(o, str) else o).alias(f"_o{i}") for i, o in enumerate(order)],
+        F.struct(*[F.col(c) for c in cols if c not in named]).alias("_row"),
     )
+
+    def kept(c: str) -> Column:
+        return F.col(c) if c in keys else F.col(f"_w.{named.get(c, f'_row.{c}')}").alias(c)
+
+    return df.groupBy(*keys).agg(F.max(packed).alias("_w")).select(*[kept(c) for c in cols])

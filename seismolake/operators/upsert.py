@@ -39,11 +39,9 @@ def merge_order() -> list[Column]:
 
 
 def batch_winners(incoming: DataFrame) -> DataFrame:
-    """The latest incoming row per event, with its arrival columns kept."""
-    tagged = incoming.withColumn("_from", F.lit(INCOMING))
-    return latest_per_key(
-        tagged, "event_id", merge_order(), columns=CURATED_COLUMNS + ARRIVAL_COLUMNS
-    )
+    """The latest incoming row per event, by the merge order, with its arrival columns kept."""
+    order = [*version_order("updated_time"), "_arrival", "position"]
+    return latest_per_key(incoming, "event_id", order, columns=CURATED_COLUMNS + ARRIVAL_COLUMNS)
 
 
 def stored_candidates(stored: DataFrame, incoming: DataFrame) -> DataFrame:

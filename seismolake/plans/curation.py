@@ -386,20 +386,23 @@ def stored_vs_rebuilt(spark: SparkSession, folder: str) -> DataFrame:
     """Events whose stored rows differ from a rebuild from the raw zone."""
     docs, stored = _inputs(spark, folder)
 
+    others = [c for c in CURATED_COLUMNS if c not in ("event_id", "updated_time")]
+
     def side(rows: DataFrame, name: str) -> DataFrame:
+        # The greatest row has the greatest version, and it is the whole side if it is the only one.
         return rows.groupBy("event_id").agg(
-            F.count(F.lit(1)).alias(f"{name}_rows"),
-            F.max("updated_time").alias(f"{name}_updated"),
-            F.sort_array(F.collect_list(F.struct(*CURATED_COLUMNS))).alias(f"_{name}"),
+            F.count(F.lit(1)).alias(f"{name}_rows"), F.max(F.struct("updated_time", *others)).alias(f"_{name}")
         )
 
+    # A rebuild has one row per event, so an event is the same if it is stored once, with that row.
     both = side(conform(stored), "stored").join(side(rebuild(docs), "rebuilt"), "event_id", "full")
-    return both.where(~F.col("_stored").eqNullSafe(F.col("_rebuilt"))).select(
+    same = F.col("stored_rows").eqNullSafe(F.col("rebuilt_rows")) & F.col("_stored").eqNullSafe(F.col("_rebuilt"))
+    return both.where(~same).select(
         "event_id",
         F.coalesce("stored_rows", F.lit(0)).alias("stored_rows"),
         F.coalesce("rebuilt_rows", F.lit(0)).alias("rebuilt_rows"),
-        "stored_updated",
-        "rebuilt_updated",
+        F.col("_stored.updated_time").alias("stored_updated"),
+        F.col("_rebuilt.updated_time").alias("rebuilt_updated"),
     )
 
 

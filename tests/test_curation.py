@@ -6,8 +6,8 @@ import datetime as dt
 import json
 
 from helpers import multiset
-from seismolake.plans.curation import curate_run, new_lake
-from seismolake.schemas import RAW_DOC_SCHEMA
+from seismolake.plans.curation import curate_run, new_lake, rebuild, stored_vs_rebuilt
+from seismolake.schemas import CURATED_SCHEMA, RAW_DOC_SCHEMA
 from seismolake.sources.run_records import read_quarantine, read_run_log
 from seismolake.sources.tables import read_curated
 
@@ -55,3 +55,37 @@ def test_replayed_run_changes_nothing(spark):
     assert multiset(read_curated(spark, lake.table).collect()) == before
     assert read_run_log(spark, lake.run_log).count() == 1
     assert read_quarantine(spark, lake.quarantine).count() == 1
+
+
+def test_stored_rows_compared_with_a_rebuild(spark, tmp_path):
+    # Documents and stored rows made up for the test; only the events "same" and "nan" are stored as rebuilt.
+    names = ["same", "nan", "twice", "older", "unversioned", "unstored"]
+    features = [_feature(n, DAY1, None if n == "unversioned" else DAY1, None if n == "nan" else 1.0) for n in names]
+    t = dt.datetime(2026, 3, 1, 1, tzinfo=UTC)
+    doc = ("raw/a.geojson", "quakefeed", "2026-03-01", "01", t, json.dumps({"features": features}))
+    docs = spark.createDataFrame([doc], RAW_DOC_SCHEMA)
+    docs.write.parquet(f"{tmp_path}/feed_docs.parquet")
+    day1, before = dt.datetime(2026, 3, 1, tzinfo=UTC), dt.datetime(2026, 2, 28, tzinfo=UTC)
+    rows = {r.event_id: r.asDict() | {"event_time": day1, "updated_time": day1} for r in rebuild(docs).collect()}
+    stored = [
+        rows["same"],
+        rows["nan"] | {"mag": float("nan")},
+        rows["twice"], rows["twice"],
+        rows["older"] | {"updated_time": before}, rows["older"] | {"updated_time": None},
+        rows["unversioned"],
+        rows["same"] | {"event_id": "unlanded"},
+        rows["same"] | {"event_id": None},
+    ]
+    spark.createDataFrame(stored, CURATED_SCHEMA).write.parquet(f"{tmp_path}/quakes.parquet")
+    found = stored_vs_rebuilt(spark, str(tmp_path))
+    # Each side is shuffled once; the rebuilt rows already lie by event when they are compared.
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    day1, before = day1.replace(tzinfo=None), before.replace(tzinfo=None)
+    assert multiset(found.collect()) == multiset([
+        ("twice", 2, 1, day1, day1),
+        ("older", 2, 1, before, day1),
+        ("unversioned", 1, 1, day1, None),
+        ("unstored", 0, 1, None, day1),
+        ("unlanded", 1, 0, day1, None),
+        (None, 1, 0, day1, None),
+    ])

@@ -34,6 +34,15 @@ def _row(event_id, updated, day="2026-03-01", mag=1.0):
             -150.0, 60.0, 10.0, "earthquake", 0, 10, None, "automatic", "u", "ak", day)
 
 
+def test_latest_per_key_orders_by_columns_or_their_names(spark):
+    rows = [("a", 1, "x"), ("a", 2, "y"), ("a", 2, "z"), ("b", None, None), ("b", None, "w"), (None, 3, "v")]
+    df = spark.createDataFrame(rows, "k string, v int, p string")
+    named = latest_per_key(df, "k", ["v"])
+    assert named.columns == ["k", "v", "p"]
+    want = multiset([("a", 2, "z"), ("b", None, "w"), (None, 3, "v")])
+    assert multiset(named.collect()) == multiset(latest_per_key(df, "k", [F.col("v")]).collect()) == want
+
+
 def test_latest_per_key_matches_brute_force(spark):
     rnd = random.Random(7)
     rows = [(rnd.choice("abcde"), rnd.choice([None, 1, 2, 3]), rnd.randint(0, 5)) for _ in range(300)]
